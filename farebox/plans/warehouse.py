@@ -186,3 +186,22 @@ SELECT DISTINCT vendor_id,
                       WHEN 4 THEN 'Unknown/Other' END AS vendor_name
 FROM f
 """
+
+
+# ---------------------------------------------------------------------------
+# For-hire vehicles and model sizes
+
+
+def stage_fhv(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Staged for-hire trips from the raw table one pass of monthly loads builds."""
+    from farebox.plans.loads import loaded_fhv
+    return wh.stage_fhv(loaded_fhv(spark, data_dir, year))
+
+
+def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the revenue mart and of the staged for-hire trips."""
+    from pyspark.sql import functions as F
+    mart = monthly_zone_revenue(spark, data_dir).agg(F.count(F.lit(1)).alias("num_rows"))
+    fhv = stage_fhv(spark, data_dir).agg(F.count(F.lit(1)).alias("num_rows"))
+    return (mart.select(F.lit("monthly_zone_revenue").alias("model"), "num_rows")
+            .unionByName(fhv.select(F.lit("stage_fhv").alias("model"), "num_rows")))
