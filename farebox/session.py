@@ -13,6 +13,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that repeats a key keeps the last value instead of failing the job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
