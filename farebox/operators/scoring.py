@@ -50,3 +50,14 @@ def plain_indices(columns: list[str], suffix: str = "_n") -> SQLTransformer:
     themselves from the data."""
     exprs = ", ".join(f"`{c}` + 0.0 AS `{c}{suffix}`" for c in columns)
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
+
+
+def apply_scalar(df: DataFrame, fn: Callable, column: str, output: str,
+                 return_type: str = "string") -> DataFrame:
+    """Run a user's scalar Python function on one column, Arrow-batched.
+
+    For anything a built-in expression can say, use the expression instead: this
+    moves every value through a Python worker.
+    """
+    udf = F.udf(fn, return_type, useArrow=True)
+    return df.withColumn(output, udf(F.col(column)))

@@ -10,8 +10,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   files: int | None = None) -> None:
     """Write Parquet; with ``files``, exactly that many balanced files.
 
-    ``repartition(n)`` deals rows round-robin, so the files hold equal row counts
-    whatever the key distribution. ``mode`` is 'overwrite', 'append' or
+    ``repartition(n)`` deals each input partition's rows round-robin, so file sizes
+    differ by at most a few rows per input partition whatever the key distribution. ``mode`` is 'overwrite', 'append' or
     'errorifexists' (fail when the path exists).
     """
     out = df.repartition(files) if files else df
@@ -48,3 +48,17 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def write_report(df: DataFrame, target: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None, as_table: bool = False) -> None:
+    """Send a result to files at ``target`` or, with ``as_table``, to a catalog table.
+
+    ``fmt`` and ``options`` select any installed writer (for example a warehouse
+    connector's format and its table and staging-bucket options).
+    """
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    if as_table:
+        writer.saveAsTable(target)
+    else:
+        writer.save(target)

@@ -35,3 +35,18 @@ def read_object_store(spark: SparkSession, uri: str, options: dict[str, str] | N
     itself comes with the cluster.
     """
     return spark.read.options(**(options or {})).parquet(uri)
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name and run ``query``."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def read_json(spark: SparkSession, paths, multi_line: bool = True, schema=None) -> DataFrame:
+    """JSON files; by default each file is one document (such as an array of records)."""
+    reader = spark.read.option("multiLine", str(multi_line).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(paths)
