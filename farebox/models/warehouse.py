@@ -14,7 +14,7 @@ from farebox import schemas as S
 from farebox.functions.codes import vendor_name
 from farebox.functions.fingerprint import surrogate_key
 from farebox.functions.time import SECOND_PATTERN, duration_minutes, month_start_date
-from farebox.operators.relational import dedup_first, lookup_join
+from farebox.operators.relational import dedup_first, fits_broadcast, lookup_join
 
 # Codes the green staging reads leniently (bad text gives NULL); yellow casts strictly.
 GREEN_SAFE_CODES = ("rate_code_id", "trip_type", "payment_type")
@@ -140,8 +140,12 @@ def trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
     Every trip is kept; a location without a zone reads NULL borough and zone.
     """
-    enriched = lookup_join(clean, zone_roles(zones, "pickup"), "pickup_location_id", "left")
-    enriched = lookup_join(enriched, zone_roles(zones, "dropoff"), "dropoff_location_id", "left")
+    small = fits_broadcast(zones)
+    enriched = clean
+    for role in ("pickup", "dropoff"):
+        lookup = zone_roles(zones, role)
+        enriched = enriched.join(F.broadcast(lookup) if small else lookup,
+                                 f"{role}_location_id", "left")
     enriched = enriched.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
     fact = enriched.select(*S.names(S.TRIP_FACT_COLUMNS))

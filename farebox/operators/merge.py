@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sinks.files import rebalance
+
 
 def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False
                    ) -> DataFrame | None:
@@ -58,12 +60,11 @@ def new_rows(spark: SparkSession, batch: DataFrame, target_path: str, key: list[
 
 def append(df: DataFrame, target_path: str, partition_by: str | None = None) -> None:
     """Append to a Parquet table, clustering each partition's rows into few files."""
-    writer = df
     if partition_by:
-        writer = df.repartitionByRange(F.col(partition_by))
-        writer.write.mode("append").partitionBy(partition_by).parquet(target_path)
+        (rebalance(df, [partition_by]).write.mode("append").partitionBy(partition_by)
+         .parquet(target_path))
     else:
-        writer.write.mode("append").parquet(target_path)
+        df.write.mode("append").parquet(target_path)
 
 
 def merge_insert_only(spark: SparkSession, batch: DataFrame, target_path: str,
@@ -131,6 +132,6 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target_path: str, k
         merged = kept.unionByName(batch, allowMissingColumns=True)
     merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    (staged.repartitionByRange(F.col(partition_by)).write.mode("overwrite")
+    (rebalance(staged, [partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
      .parquet(target_path))

@@ -13,6 +13,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rebalanced writes: split a hot partition value across tasks, merge small ones.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Session windows merge sessions inside each input partition before the shuffle,
+    # so a busy key sends one row per local session instead of every event.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A JSON object that repeats a key keeps the last value instead of failing the job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def rebalance(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Hash-distribute rows by ``columns`` with adaptive splitting of skewed values."""
+    return df.hint("rebalance", *columns)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   files: int | None = None) -> None:
     """Write Parquet; with ``files``, exactly that many balanced files.
@@ -38,12 +43,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       dynamic: bool = False) -> None:
     """Write a table partitioned by ``partition_by`` and sorted by ``cluster_by`` in files.
 
-    Rows are range-partitioned on the partition and cluster columns, so one hot
-    partition value is spread over several tasks instead of landing in one. With
-    ``dynamic``, an overwrite replaces only the partitions present in ``df``.
+    Rows are rebalanced on the partition columns: adaptive execution gathers each
+    value's rows into few files, splits a hot value over several tasks, and merges
+    small ones. With ``dynamic``, an overwrite replaces only the partitions present
+    in ``df``.
     """
     keys = partition_by + (cluster_by or [])
-    out = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    out = rebalance(df, partition_by).sortWithinPartitions(*keys)
     writer = out.write.mode(mode).partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
