@@ -31,9 +31,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "farebox", master: str | None = None,
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+    """Create (or reuse) a session with the job settings applied.
+
+    Give ``shuffle_partitions`` directly, or ``input_bytes`` to size them from the
+    input (see ``shuffle_partitions_for``).
+    """
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -44,6 +50,18 @@ def build_session(app_name: str = "farebox", master: str | None = None,
     return configure(builder.getOrCreate())
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20,
+                           minimum: int = 200, maximum: int = 100_000) -> int:
+    """Shuffle partitions for jobs over ``input_bytes`` of input.
+
+    About one partition per ``partition_bytes`` of input keeps each reducer's share
+    within executor memory; adaptive execution merges partitions that turn out small,
+    so erring high costs little. 100 TB at 128 MB gives about 780,000, capped here.
+    """
+    wanted = -(-input_bytes // partition_bytes)
+    return max(minimum, min(maximum, wanted))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -109,3 +109,33 @@ def test_sessions_and_late_report_run(spark, small_dir):
     valid = D.decode_hits(spark.read.parquet(f"{small_dir}/hit_messages.parquet")).filter(
         "counts").count()
     assert report.num_hits + report.rows_dropped_by_watermark <= valid
+
+
+def test_two_phase_sessions_equal_a_sequential_scan(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2020, 3, 1, 0, 0, 0)
+    rows = []
+    for key in range(3):
+        t = base
+        for _ in range(300):
+            # gaps around the 5-minute limit, crossing hour boundaries often
+            t += dt.timedelta(seconds=rng.choice([30, 299, 300, 301, 900, 3599]))
+            rows.append((key, t))
+            if rng.random() < 0.1:
+                rows.append((key, t))
+    df = spark.createDataFrame(rows, "k int, t timestamp")
+    from farebox.operators.sessions import sessionize
+    got = sorted((r.k, r.session_start, r.session_end, r.num_events)
+                 for r in sessionize(df, ["k"], "t", "5 minutes").collect())
+    expected = []
+    for key in range(3):
+        times = sorted(t for k, t in rows if k == key)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last > dt.timedelta(minutes=5):
+                expected.append((key, start, last + dt.timedelta(minutes=5), n))
+                start, n = t, 0
+            last, n = t, n + 1
+        expected.append((key, start, last + dt.timedelta(minutes=5), n))
+    assert got == sorted(expected)
