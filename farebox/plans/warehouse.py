@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox import schemas as S
 from farebox.models import warehouse as wh
 from farebox.plans.common import run_dir, table
+from farebox.plans.loads import LOAD_FHV_YEAR_SQL, loaded_fhv
 
 
 def staged_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,6 @@ FROM f
 
 def stage_fhv(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Staged for-hire trips from the raw table one pass of monthly loads builds."""
-    from farebox.plans.loads import loaded_fhv
     return wh.stage_fhv(loaded_fhv(spark, data_dir, year))
 
 
@@ -205,3 +205,20 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     fhv = stage_fhv(spark, data_dir).agg(F.count(F.lit(1)).alias("num_rows"))
     return (mart.select(F.lit("monthly_zone_revenue").alias("model"), "num_rows")
             .unionByName(fhv.select(F.lit("stage_fhv").alias("model"), "num_rows")))
+
+
+STAGE_FHV_SQL = f"""
+WITH raw AS ({LOAD_FHV_YEAR_SQL})
+SELECT unique_row_id, dispatching_base_num, pickup_datetime,
+       dropOff_datetime AS dropoff_datetime, PUlocationID AS pickup_location_id,
+       DOlocationID AS dropoff_location_id, SR_Flag AS sr_flag,
+       Affiliated_base_number AS affiliated_base_number
+FROM raw WHERE dispatching_base_num IS NOT NULL
+"""
+
+MODEL_ROW_COUNTS_SQL = f"""
+SELECT 'monthly_zone_revenue' AS model, CAST(COUNT(*) AS BIGINT) AS num_rows
+FROM ({MONTHLY_ZONE_REVENUE_SQL})
+UNION ALL
+SELECT 'stage_fhv', CAST(COUNT(*) AS BIGINT) FROM ({STAGE_FHV_SQL})
+"""
