@@ -13,8 +13,28 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
+# Large tables: a scan that yields fewer partitions than the cluster has cores (a file
+# stored as one row group, say) is spread over the cores before any CPU-heavy work.
+LARGE_TABLES = frozenset({"yellow_trips", "green_trips", "fhv_trips", "trip_csv_lines",
+                          "hit_messages", "ride_messages", "product_feed", "documents",
+                          "embeddings"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cores when the input has fewer partitions.
+
+    Only the partition count of the planned scan is looked up (no data is read);
+    inputs that already have enough partitions are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(prepare(spark), data_dir, name)
+    df = read_table(prepare(spark), data_dir, name)
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -291,10 +291,14 @@ def monthly_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def run_revenue_report(spark: SparkSession, green_path: str, yellow_path: str,
-                       output_path: str) -> DataFrame:
-    """The batch report job: read both services, aggregate, write one file, read it back."""
+                       output_path: str, replace: bool = False) -> DataFrame:
+    """The batch report job: read both services, aggregate, write one file, read it back.
+
+    With ``replace`` an earlier report at ``output_path`` is replaced; otherwise an
+    existing path fails the job.
+    """
     report = monthly_revenue(spark.read.parquet(green_path), spark.read.parquet(yellow_path))
-    write_single_file(report, output_path)
+    write_single_file(report, output_path, mode="overwrite" if replace else "errorifexists")
     return spark.read.parquet(output_path)
 
 
@@ -303,7 +307,7 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = f"{run_dir(spark, 'monthly_revenue_report')}/report"
     return run_revenue_report(spark, table_path(data_dir, "green_trips"),
-                              table_path(data_dir, "yellow_trips"), out)
+                              table_path(data_dir, "yellow_trips"), out, replace=True)
 
 
 def service_distance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,3 +648,23 @@ VENDORS_IN_PERIOD_SQL = """
 SELECT DISTINCT VendorID FROM yellow_trips
 WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2020-03-01' AND DATE '2020-03-15'
 """
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m farebox.plans.reports --green G --yellow Y --output O [--replace]``."""
+    import argparse
+
+    from farebox.session import build_session
+    parser = argparse.ArgumentParser(description="Monthly revenue per pickup location and service")
+    parser.add_argument("--green", required=True, help="green trips (Parquet files or folder)")
+    parser.add_argument("--yellow", required=True, help="yellow trips (Parquet files or folder)")
+    parser.add_argument("--output", required=True, help="folder for the single-file report")
+    parser.add_argument("--replace", action="store_true", help="replace an earlier report")
+    args = parser.parse_args(argv)
+    spark = build_session("monthly-revenue-report")
+    run_revenue_report(spark, args.green, args.yellow, args.output, replace=args.replace)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

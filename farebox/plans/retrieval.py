@@ -53,14 +53,19 @@ def encode_with(docs: DataFrame, text: str, encoder: Callable[[pd.Series], np.nd
 
 
 def embed_documents(spark: SparkSession, data_dir: str, encoder=None,
-                    output: str | None = None) -> DataFrame:
-    """Rebuild the document vector table, replacing any previous one, and read it back."""
+                    table_name: str = "document_vectors") -> DataFrame:
+    """Rebuild the document vector table and point ``table_name`` at it.
+
+    Each rebuild writes a fresh folder in the run folder and re-points the view, so
+    the previous vectors are replaced for readers without deleting anything.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit(""))
                                                       .alias("text"))
     vectors = encode_with(docs, "text", encoder) if encoder else hashed_bag_of_words(docs, "text")
-    output = output or f"{run_dir(spark, 'embed_documents')}/document_vectors"
-    vectors.select("doc_id", "embedding").write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    output = f"{run_dir(spark, 'embed_documents')}/{table_name}"
+    vectors.select("doc_id", "embedding").write.parquet(output)
+    spark.read.parquet(output).createOrReplaceTempView(table_name)
+    return spark.table(table_name)
 
 
 def _as_double(vec: Column) -> Column:

@@ -23,22 +23,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet",
-                      options: dict[str, str] | None = None) -> None:
-    """Write a small report as one file, replacing earlier output.
+                      options: dict[str, str] | None = None,
+                      mode: str = "errorifexists") -> None:
+    """Write a small report as one file; ``mode='overwrite'`` replaces earlier output.
 
     ``repartition(1)`` adds an exchange so the upstream aggregate still runs in
     parallel; only the final, already small result is funnelled into one writer.
     """
-    df.repartition(1).write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+    df.repartition(1).write.mode(mode).format(fmt).options(**(options or {})).save(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON Lines records, one object per row, NULL fields written as null."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      cluster_by: list[str] | None = None, mode: str = "overwrite",
+                      cluster_by: list[str] | None = None, mode: str = "errorifexists",
                       dynamic: bool = False) -> None:
     """Write a table partitioned by ``partition_by`` and sorted by ``cluster_by`` in files.
 
@@ -56,13 +57,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 
 
 def write_report(df: DataFrame, target: str, fmt: str = "parquet",
-                 options: dict[str, str] | None = None, as_table: bool = False) -> None:
+                 options: dict[str, str] | None = None, as_table: bool = False,
+                 mode: str = "errorifexists") -> None:
     """Send a result to files at ``target`` or, with ``as_table``, to a catalog table.
 
     ``fmt`` and ``options`` select any installed writer (for example a warehouse
     connector's format and its table and staging-bucket options).
     """
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if as_table:
         writer.saveAsTable(target)
     else:
