@@ -30,15 +30,21 @@ def trip_fact_from(green: DataFrame, yellow: DataFrame, payments: DataFrame,
                                                       wh.stage_yellow(yellow)), payments), zones)
 
 
-def grow_fact(spark: SparkSession, offered: DataFrame, target: str, work: str, run: int,
+def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
               lookback: str | None = None) -> None:
-    """One incremental run: offer rows later than the target's newest pickup, upsert them."""
+    """One incremental run: offer rows later than the target's newest pickup, upsert them.
+
+    ``offer(newest, lookback)`` builds the fact from the trips picked up after
+    ``newest`` (less ``lookback``; all trips when ``newest`` is None). The
+    de-duplication key contains the pickup time, so cutting the raw trips first equals
+    cutting the finished fact, and the cut reaches the scan.
+    """
     stored = read_if_exists(spark, target, merge_schema=True)
     newest = newest_value(stored, "pickup_datetime")
-    batch = incremental_slice(offered, newest, "pickup_datetime", lookback)
+    batch = incremental_slice(offer(newest, lookback), newest, "pickup_datetime", lookback)
     batch = batch.withColumn(PARTITION, month_start_date("pickup_datetime"))
     staging = f"{work}/staging/run{run}"
-    batch.write.mode("overwrite").parquet(staging)
+    batch.write.parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.isEmpty():
         return
@@ -58,13 +64,23 @@ def incremental_trip_fact(spark: SparkSession, data_dir: str,
     zones = table(spark, data_dir, "taxi_zones")
     work = run_dir(spark, "incremental_trip_fact")
     target = f"{work}/trip_fact"
-    cut = ts_literal(first_cut)
-    early = trip_fact_from(green.filter(F.col("lpep_pickup_datetime") < cut),
-                           yellow.filter(F.col("tpep_pickup_datetime") < cut), payments, zones)
-    grow_fact(spark, early, target, work, 1)
-    full = trip_fact_from(green, yellow, payments, zones)
-    grow_fact(spark, full, target, work, 2)
-    grow_fact(spark, full, target, work, 3)
+
+    def before(cut_text):
+        cut = ts_literal(cut_text)
+        return lambda newest, lookback: trip_fact_from(
+            green.filter(F.col("lpep_pickup_datetime") < cut),
+            yellow.filter(F.col("tpep_pickup_datetime") < cut), payments, zones)
+
+    def after(newest, lookback):
+        g, y = green, yellow
+        if newest is not None:
+            g = incremental_slice(green, newest, "lpep_pickup_datetime", lookback)
+            y = incremental_slice(yellow, newest, "tpep_pickup_datetime", lookback)
+        return trip_fact_from(g, y, payments, zones)
+
+    grow_fact(spark, before(first_cut), target, work, 1)
+    grow_fact(spark, after, target, work, 2)
+    grow_fact(spark, after, target, work, 3)
     stored = spark.read.option("mergeSchema", "true").parquet(target)
     return stored.select(*S.names(S.TRIP_FACT_COLUMNS))
 
