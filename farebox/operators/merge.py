@@ -135,3 +135,19 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target_path: str, k
     (rebalance(staged, [partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
      .parquet(target_path))
+
+
+def merge_insert_only_table(spark: SparkSession, batch: DataFrame, table_name: str,
+                            key: str, partition_by: str, buckets: int) -> None:
+    """Insert-only merge into a catalog table partitioned by ``partition_by`` and
+    clustered by ``key`` into ``buckets`` buckets.
+
+    ``key`` must determine the partition value (a fingerprint that contains the
+    pickup time determines the pickup date). The touched partitions are read bucket
+    by bucket without a shuffle; only the batch is shuffled to match, and the new
+    rows are written one file per bucket and partition.
+    """
+    target = spark.table(table_name)
+    existing = touched(target, batch, partition_by).select(key)
+    fresh = batch.join(existing, key, "left_anti")
+    fresh.repartition(buckets, key).select(*target.columns).write.insertInto(table_name)
