@@ -151,3 +151,31 @@ def merge_insert_only_table(spark: SparkSession, batch: DataFrame, table_name: s
     existing = touched(target, batch, partition_by).select(key)
     fresh = batch.join(existing, key, "left_anti")
     fresh.repartition(buckets, key).select(*target.columns).write.insertInto(table_name)
+
+
+def upsert_table(spark: SparkSession, batch: DataFrame, table_name: str, key: str,
+                 partition_by: str, buckets: int, staging_path: str) -> None:
+    """Replace rows of a catalog table whose ``key`` is in the batch; insert the rest.
+
+    The table is partitioned by ``partition_by`` (which ``key`` determines) and
+    clustered by ``key``. Columns new in the batch are added to the table first;
+    older rows read NULL in them. The touched partitions are read bucketed (no
+    shuffle of history), merged with the batch in a staging folder, and written back
+    over just those partitions.
+    """
+    from farebox.sinks.tables import add_missing_columns
+    add_missing_columns(spark, table_name, batch)
+    target = spark.table(table_name)
+    current = touched(target, batch, partition_by)
+    kept = current.join(batch.select(key), key, "left_anti")
+    merged = kept.unionByName(batch, allowMissingColumns=True)
+    merged.write.parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    out = staged.repartition(buckets, key).select(*spark.table(table_name).columns)
+    # insertInto takes the overwrite mode from the session, so set it for this write only
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        out.write.insertInto(table_name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

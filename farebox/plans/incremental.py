@@ -1,9 +1,10 @@
 """Incremental maintenance of stored tables.
 
 ``incremental_trip_fact`` grows a stored trip fact with only the trips picked up after
-its newest pickup and upserts them by ``trip_id``; the fact is partitioned by pickup
-month, and a trip id fixes its pickup month, so an upsert rewrites only the months
-its rows fall in. ``append_with_new_columns`` appends a batch carrying a column the
+its newest pickup and upserts them by ``trip_id``; the fact is a catalog table
+partitioned by pickup month and clustered by trip id. A trip id fixes its pickup
+month, so an upsert reads and rewrites only the months its rows fall in, and reads
+them without shuffling them. ``append_with_new_columns`` appends a batch carrying a column the
 stored table lacks: the table's schema gains the column first.
 """
 
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.functions.time import month_start_date, ts_literal
 from farebox.models import warehouse as wh
-from farebox.operators.merge import (incremental_slice, newest_value, read_if_exists,
-                                     upsert_partitions)
+from farebox.operators.merge import incremental_slice, newest_value, upsert_table
 from farebox.plans.common import run_dir, table
 from farebox.plans.warehouse import TRIP_FACT_SQL
 from farebox.sinks.tables import add_missing_columns, ensure_table
 
 PARTITION = "pickup_month"
+FACT_BUCKETS = 16
 
 
 def trip_fact_from(green: DataFrame, yellow: DataFrame, payments: DataFrame,
@@ -31,7 +32,7 @@ def trip_fact_from(green: DataFrame, yellow: DataFrame, payments: DataFrame,
 
 
 def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
-              lookback: str | None = None) -> None:
+              lookback: str | None = None, buckets: int = FACT_BUCKETS) -> None:
     """One incremental run: offer rows later than the target's newest pickup, upsert them.
 
     ``offer(newest, lookback)`` builds the fact from the trips picked up after
@@ -39,8 +40,7 @@ def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
     de-duplication key contains the pickup time, so cutting the raw trips first equals
     cutting the finished fact, and the cut reaches the scan.
     """
-    stored = read_if_exists(spark, target, merge_schema=True)
-    newest = newest_value(stored, "pickup_datetime")
+    newest = newest_value(spark.table(target), "pickup_datetime")
     batch = incremental_slice(offer(newest, lookback), newest, "pickup_datetime", lookback)
     batch = batch.withColumn(PARTITION, month_start_date("pickup_datetime"))
     staging = f"{work}/staging/run{run}"
@@ -48,7 +48,7 @@ def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
     staged = spark.read.parquet(staging)
     if staged.isEmpty():
         return
-    upsert_partitions(spark, staged, target, ["trip_id"], PARTITION, f"{work}/merge/run{run}")
+    upsert_table(spark, staged, target, "trip_id", PARTITION, buckets, f"{work}/merge/run{run}")
 
 
 def incremental_trip_fact(spark: SparkSession, data_dir: str,
@@ -63,7 +63,9 @@ def incremental_trip_fact(spark: SparkSession, data_dir: str,
     payments = table(spark, data_dir, "payment_types")
     zones = table(spark, data_dir, "taxi_zones")
     work = run_dir(spark, "incremental_trip_fact")
-    target = f"{work}/trip_fact"
+    target = f"trip_fact_{work.rsplit('/', 1)[-1][:12]}"
+    ensure_table(spark, target, S.TRIP_FACT_COLUMNS + [(PARTITION, "date")], f"{work}/{target}",
+                 [PARTITION], bucket_by="trip_id", buckets=FACT_BUCKETS)
 
     def before(cut_text):
         cut = ts_literal(cut_text)
@@ -81,8 +83,7 @@ def incremental_trip_fact(spark: SparkSession, data_dir: str,
     grow_fact(spark, before(first_cut), target, work, 1)
     grow_fact(spark, after, target, work, 2)
     grow_fact(spark, after, target, work, 3)
-    stored = spark.read.option("mergeSchema", "true").parquet(target)
-    return stored.select(*S.names(S.TRIP_FACT_COLUMNS))
+    return spark.table(target).select(*S.names(S.TRIP_FACT_COLUMNS))
 
 
 INCREMENTAL_TRIP_FACT_SQL = TRIP_FACT_SQL

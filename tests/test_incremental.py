@@ -54,3 +54,43 @@ def test_upsert_replaces_and_inserts_rewriting_touched_partitions(spark, tmp_pat
     got = {(r.k, r.v, r.p, r.extra) for r in
            spark.read.option("mergeSchema", "true").parquet(target).collect()}
     assert got == {("a", 2, "p1", "new"), ("c", 3, "p1", "new"), ("b", 1, "p2", None)}
+
+
+def test_table_merge_reads_history_bucketed_and_shuffles_only_the_batch(spark, tmp_path):
+    from farebox import schemas as S
+    from farebox.sinks.tables import ensure_table
+    from tests.compare import plan_text
+    layout = [("k", "string"), ("v", "int"), ("d", "date")]
+    name = "merge_probe_" + tmp_path.name.replace("-", "_")
+    ensure_table(spark, name, layout, str(tmp_path / "t"), ["d"], bucket_by="k", buckets=4)
+    day = dt.date(2020, 1, 1)
+    first = spark.createDataFrame([(str(i), i, day) for i in range(50)], S.ddl(layout))
+    M.merge_insert_only_table(spark, first, name, "k", "d", 4)
+    batch = spark.createDataFrame([(str(i), i, day) for i in range(40, 60)] + [("59", 59, day)],
+                                  S.ddl(layout))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        existing = M.touched(spark.table(name), batch, "d").select("k")
+        plan = plan_text(batch.join(existing, "k", "left_anti"), "simple")
+        assert "Bucketed: true" in plan
+        assert plan.count("Exchange hashpartitioning") == 1
+        M.merge_insert_only_table(spark, batch, name, "k", "d", 4)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert spark.table(name).count() == 61
+
+
+def test_table_upsert_replaces_inserts_and_adds_columns(spark, tmp_path):
+    from farebox import schemas as S
+    from farebox.sinks.tables import ensure_table
+    layout = [("k", "string"), ("v", "int"), ("p", "string")]
+    name = "upsert_probe_" + tmp_path.name.replace("-", "_")
+    ensure_table(spark, name, layout, str(tmp_path / "t"), ["p"], bucket_by="k", buckets=4)
+    first = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p2")], S.ddl(layout))
+    M.upsert_table(spark, first, name, "k", "p", 4, str(tmp_path / "s1"))
+    batch = spark.createDataFrame([("a", 2, "p1", "new"), ("c", 3, "p1", "new")],
+                                  "k string, v int, p string, extra string")
+    M.upsert_table(spark, batch, name, "k", "p", 4, str(tmp_path / "s2"))
+    got = {(r.k, r.v, r.p, r.extra) for r in spark.table(name).collect()}
+    assert got == {("a", 2, "p1", "new"), ("c", 3, "p1", "new"), ("b", 1, "p2", None)}
