@@ -80,3 +80,20 @@ def test_union_compare_and_top_k(spark):
     assert rows == {(1, 1.0, None), (2, None, 2.0)}
     ranked = top_k(spark.range(10), [F.col("id").desc()], 3).collect()
     assert [(r.position, r.id) for r in ranked] == [(1, 9), (2, 8), (3, 7)]
+
+
+def test_vendor_names(spark):
+    from farebox.functions.codes import vendor_name
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "v int")
+    got = [r.n for r in df.select(vendor_name("v").alias("n")).collect()]
+    assert got == ["Creative Mobile Technologies", "VeriFone Inc.", None, "Unknown/Other", None]
+
+
+def test_session_gap_of_exactly_five_minutes_stays_in_the_session(spark):
+    from farebox.operators.sessions import sessionize
+    base = dt.datetime(2020, 3, 1, 0, 0, 0)
+    times = [base, base + dt.timedelta(minutes=5), base + dt.timedelta(minutes=10, seconds=1)]
+    df = spark.createDataFrame([(1, t) for t in times], "k int, t timestamp")
+    got = sorted((r.session_start, r.num_events) for r in
+                 sessionize(df, ["k"], "t", "5 minutes").collect())
+    assert got == [(times[0], 2), (times[2], 1)]
