@@ -18,11 +18,11 @@ from farebox.functions.time import month_start_date, ts_literal
 from farebox.models import warehouse as wh
 from farebox.operators.merge import incremental_slice, newest_value, upsert_table
 from farebox.plans.common import run_dir, table
+from farebox.plans.loads import default_buckets, table_buckets
 from farebox.plans.warehouse import TRIP_FACT_SQL
 from farebox.sinks.tables import add_missing_columns, ensure_table
 
 PARTITION = "pickup_month"
-FACT_BUCKETS = 16
 
 
 def trip_fact_from(green: DataFrame, yellow: DataFrame, payments: DataFrame,
@@ -32,7 +32,7 @@ def trip_fact_from(green: DataFrame, yellow: DataFrame, payments: DataFrame,
 
 
 def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
-              lookback: str | None = None, buckets: int = FACT_BUCKETS) -> None:
+              lookback: str | None = None) -> None:
     """One incremental run: offer rows later than the target's newest pickup, upsert them.
 
     ``offer(newest, lookback)`` builds the fact from the trips picked up after
@@ -48,7 +48,8 @@ def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
     staged = spark.read.parquet(staging)
     if staged.isEmpty():
         return
-    upsert_table(spark, staged, target, "trip_id", PARTITION, buckets, f"{work}/merge/run{run}")
+    upsert_table(spark, staged, target, "trip_id", PARTITION, table_buckets(spark, target),
+                 f"{work}/merge/run{run}")
 
 
 def incremental_trip_fact(spark: SparkSession, data_dir: str,
@@ -65,7 +66,7 @@ def incremental_trip_fact(spark: SparkSession, data_dir: str,
     work = run_dir(spark, "incremental_trip_fact")
     target = f"trip_fact_{work.rsplit('/', 1)[-1][:12]}"
     ensure_table(spark, target, S.TRIP_FACT_COLUMNS + [(PARTITION, "date")], f"{work}/{target}",
-                 [PARTITION], bucket_by="trip_id", buckets=FACT_BUCKETS)
+                 [PARTITION], bucket_by="trip_id", buckets=default_buckets(spark))
 
     def before(cut_text):
         cut = ts_literal(cut_text)
