@@ -1,4 +1,4 @@
-"""Plain-Python versions of the line-based jobs, used as test oracles."""
+"""Plain-Python versions of the line-based jobs; the tests compare the Spark jobs with them."""
 
 from __future__ import annotations
 
