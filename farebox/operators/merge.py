@@ -1,8 +1,11 @@
 """Insert-only merges, upserts, incremental slices and additive schema changes.
 
-Targets are Parquet folders partitioned by a column that every key determines (a
-date of the pickup time inside the fingerprint). A merge therefore only reads the
-target partitions its batch touches, never the whole history.
+Targets are partitioned by a column that every key determines (the pickup date of a
+fingerprint that contains the pickup time, the pickup month of a trip id), so a merge
+only reads the target partitions its batch touches, never the whole history. The
+``*_table`` variants work on catalog tables that are also clustered into buckets by
+the key: they read the touched partitions bucket by bucket, without a shuffle, and
+shuffle only the batch to match; the path variants work on plain Parquet folders.
 """
 
 from __future__ import annotations
