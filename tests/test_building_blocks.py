@@ -97,3 +97,40 @@ def test_session_gap_of_exactly_five_minutes_stays_in_the_session(spark):
     got = sorted((r.session_start, r.num_events) for r in
                  sessionize(df, ["k"], "t", "5 minutes").collect())
     assert got == [(times[0], 2), (times[2], 1)]
+
+
+def test_external_csv_table_ignores_extra_values(spark, tmp_path):
+    from farebox.sources.csv_lines import external_csv_table
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "part.csv").write_text("a,b\n1,x\n2,y,extra\nz,w\n")
+    t = external_csv_table(spark, "ext_probe", str(folder), [("a", "int"), ("b", "string")])
+    rows = sorted((r.a, r.b) for r in t.collect() if r.a is not None)
+    assert rows == [(1, "x"), (2, "y")]
+    again = external_csv_table(spark, "ext_probe", str(folder), [("a", "int"), ("b", "string")])
+    assert again.count() == 3
+
+
+def test_materialize_and_reload_staging(spark, tmp_path):
+    from farebox.sinks.tables import ensure_table, materialize, reload_staging
+    df = spark.range(5).withColumnRenamed("id", "n")
+    view = materialize(df, "mat_view_probe", kind="view")
+    assert view.count() == 5
+    stored = materialize(df, "mat_table_probe", location=str(tmp_path / "mat"))
+    assert stored.count() == 5
+    ensure_table(spark, "staging_probe", [("n", "bigint")], str(tmp_path / "stage"))
+    reload_staging(spark.range(3).withColumnRenamed("id", "n"), "staging_probe")
+    reload_staging(spark.range(2).withColumnRenamed("id", "n"), "staging_probe")
+    assert spark.table("staging_probe").count() == 2
+
+
+def test_jdbc_stream_sink_and_partitioned_read(spark, tmp_path):
+    from farebox.sinks.jdbc import read_jdbc
+    from farebox.streaming.sinks import jdbc_append
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    handler = jdbc_append(url, "hits")
+    handler(spark.range(0, 10).withColumnRenamed("id", "n"), 0)
+    handler(spark.range(10, 25).withColumnRenamed("id", "n"), 1)
+    back = read_jdbc(spark, url, "hits", column="n", lower=0, upper=25, partitions=3)
+    assert back.count() == 25
+    assert back.rdd.getNumPartitions() == 3
