@@ -40,20 +40,24 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       cluster_by: list[str] | None = None, mode: str = "errorifexists",
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, table_name: str | None = None) -> None:
     """Write a table partitioned by ``partition_by`` and sorted by ``cluster_by`` in files.
 
     Rows are rebalanced on the partition columns: adaptive execution gathers each
     value's rows into few files, splits a hot value over several tasks, and merges
     small ones. With ``dynamic``, an overwrite replaces only the partitions present
-    in ``df``.
+    in ``df``. With ``table_name`` the folder is also registered as a catalog table.
     """
     keys = partition_by + (cluster_by or [])
     out = rebalance(df, partition_by).sortWithinPartitions(*keys)
     writer = out.write.mode(mode).partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if table_name:
+        # a catalog table records its partitions, so filters prune before any listing
+        writer.format("parquet").option("path", path).saveAsTable(table_name)
+    else:
+        writer.parquet(path)
 
 
 def write_report(df: DataFrame, target: str, fmt: str = "parquet",
