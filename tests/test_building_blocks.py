@@ -134,3 +134,13 @@ def test_jdbc_stream_sink_and_partitioned_read(spark, tmp_path):
     back = read_jdbc(spark, url, "hits", column="n", lower=0, upper=25, partitions=3)
     assert back.count() == 25
     assert back.rdd.getNumPartitions() == 3
+
+
+def test_partitioned_write_as_catalog_table_prunes(spark, tmp_path):
+    from farebox.sinks.files import write_partitioned
+    from tests.compare import plan_text
+    df = spark.range(60).select((F.col("id") % 6).alias("day"), F.col("id").alias("v"))
+    write_partitioned(df, str(tmp_path / "t"), ["day"], ["v"], table_name="part_probe")
+    picked = spark.table("part_probe").filter(F.col("day").isin(1, 2))
+    assert picked.count() == 20
+    assert "PartitionFilters" in plan_text(picked)
