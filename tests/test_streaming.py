@@ -139,3 +139,11 @@ def test_two_phase_sessions_equal_a_sequential_scan(spark):
             last, n = t, n + 1
         expected.append((key, start, last + dt.timedelta(minutes=5), n))
     assert got == sorted(expected)
+
+
+def test_publish_a_chosen_set_of_columns(spark, small_dir):
+    cols = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
+            "passenger_count", "trip_distance", "tip_amount"]
+    out = J.publish_trips_topic(spark, small_dir, columns=cols)
+    msgs = [json.loads(r.value) for r in out.collect()]
+    assert msgs and all(set(m) == set(cols) for m in msgs)
