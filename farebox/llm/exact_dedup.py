@@ -44,7 +44,7 @@ def write_index(spark: SparkSession, entries: DataFrame, capacity: int) -> DataF
     path = new_run_dir(spark, "hash-index")
     # The directory has one row for each of its 2 ** DIRECTORY_BITS prefixes, whatever the input.
     (slots.join(F.broadcast(lookup), "prefix").select("hash", "docs", "bucket")
-     .repartition("bucket").write.partitionBy("bucket").parquet(path))
+     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path))
     return spark.read.schema("hash long, docs long, bucket int").parquet(path)
 
 
