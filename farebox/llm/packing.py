@@ -128,7 +128,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 20_000, ro
     def sequences(rows: DataFrame) -> int:
         return rows.where("offset = 0").count()
 
-    done, rest = None, packed(pieces, 0)
+    done, rest = None, packed(stored(pieces, "pieces"), 0)
     for turn in range(1, rounds + 1):
         finished, gaps = rest.where("gap = 0"), rest.where("gap > 0")
         if gaps.isEmpty():
