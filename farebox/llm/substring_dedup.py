@@ -1,8 +1,9 @@
 """Removal of passages that an earlier document already has, whatever their place in the texts.
 
 Any two equal strings of ``length`` bytes have the same smallest GRAM-byte hash inside them. So
-only stretches of text whose smallest hash also occurs in another document can repeat, and only
-those stretches are moved, to the task that owns the hash. There their suffixes are grouped as in
+a stretch of text under one smallest hash can only repeat under the same hash elsewhere. Stretches
+that agree as a whole are settled by their hashes. The others, mostly the edges of what repeats, are
+moved to the task that owns their smallest hash. There their suffixes are grouped as in
 suffix-array construction by bucket-pointer refinement: the first bytes give the initial buckets,
 and sorting on the bucket numbers found at later offsets refines them, each time with buckets that
 are twice as deep, until suffixes in one bucket agree in ``length`` bytes.
@@ -11,6 +12,7 @@ are twice as deep, until suffixes in one bucket agree in ``length`` bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,6 @@ from farebox.llm.common import map_rows, utf8
 GRAM = 20
 WINDOWS_AT_ONCE = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
-KEY_SHIFT = np.uint64(16)  # 48 bits tell hashes apart well enough: the bytes are compared later
 STRETCH = "key long, doc_id long, text_hash long, first long, windows long, bytes binary"
 SPAN = "doc_id long, text_hash long, first long, end long"
 STRETCHES_AT_ONCE = 20_000
@@ -38,9 +39,25 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + span], values[width - span:])
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(keys, first, windows)``: runs of windows of ``length`` bytes with one smallest hash."""
-    keys, firsts, counts = [], [], []
+@dataclass(frozen=True)
+class Stretches:
+    """Runs of windows (strings of the wanted length) in a text that have one smallest hash.
+
+    ``content`` is a 32-bit hash of all the windows of a run, and ``mark`` joins it with the key.
+    """
+    key: np.ndarray
+    content: np.ndarray
+    first: np.ndarray
+    windows: np.ndarray
+
+    @property
+    def mark(self) -> np.ndarray:
+        return self.key ^ (self.content << 32)
+
+
+def stretches(text: bytes, length: int) -> Stretches:
+    """The stretches of a text, in order; none if it is shorter than ``length``."""
+    found = [(np.zeros(0, np.int64),) * 4]
     for at in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
         hashed = np.frombuffer(text[at:at + WINDOWS_AT_ONCE + length - 1], np.uint8
                                ).astype(np.uint64) + np.uint64(1)
@@ -54,59 +71,69 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         hashed *= MIX
         least = _smallest(hashed, length - GRAM + 1)
         starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        keys.append((least[starts] >> KEY_SHIFT).astype(np.int64))
-        firsts.append(starts + at)
-        counts.append(np.diff(starts, append=len(least)))
-    if not keys:
-        return (np.zeros(0, np.int64),) * 3
-    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
+        # Hashes at three places cover a window of up to three times their bytes.
+        whole = hashed[:len(least)] * MIX + hashed[(length - GRAM) // 2:][:len(least)]
+        whole = (whole ^ whole >> np.uint64(29)) * MIX + hashed[length - GRAM:]
+        whole = (whole ^ whole >> np.uint64(32)) * MIX
+        content = np.add.reduceat(whole, starts) >> np.uint64(32)
+        found.append((least[starts].view(np.int64), content.astype(np.int64), starts + at,
+                      np.diff(starts, append=len(least))))
+    return Stretches(*map(np.concatenate, zip(*found)))
+
 
+def shared_marks(docs: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, repeats, unsure)``: marks of each document's stretches that occur elsewhere.
 
-def shared_keys(docs: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, keys)``: the keys of each document that another document has too."""
+    Those in ``repeats`` are in a document with a smaller id as a whole. Those in ``unsure`` share
+    their key with other stretches only.
+    """
     def rows(batch):
-        found = [np.unique(stretches(t, length)[0]) for t in batch["text"]]
-        keys = np.concatenate(found)
-        ids = np.repeat(np.array(batch["doc_id"], np.int64), [len(f) for f in found])
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
-        new = np.concatenate(([True], keys[1:] != keys[:-1]))
-        met = ~new | ~np.append(new[1:], True)
-        # Keys that several documents of a batch have are settled here, and one row tells the
-        # other batches. So a key has at most one open row per batch, however common it is.
-        return {"key": np.concatenate((keys[new], keys[met])),
-                "doc_id": np.concatenate((ids[new], ids[met])),
-                "settled": np.ma.array(np.concatenate((ids[new], ids[met])),
-                                       mask=np.arange(new.sum() + met.sum()) < new.sum())}
-
-    same = Window.partitionBy("key", "settled").orderBy("doc_id")
-    return (map_rows(docs, rows, "key long, doc_id long, settled long")
-            .withColumn("other", F.coalesce(F.lag("doc_id").over(same), F.lead("doc_id").over(same)))
-            .where("settled is not null or other is not null")
-            .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-
-
-def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The text of every stretch whose key is in the column ``keys``."""
+        found = [stretches(t, length) for t in batch["text"]]
+        ids = np.repeat(np.array(batch["doc_id"], np.int64), [len(f.key) for f in found])
+        key, content = (np.concatenate([getattr(f, c) for f in found]) for c in ("key", "content"))
+        order = np.lexsort((ids, content, key))
+        key, content, ids = key[order], content[order], ids[order]
+        same = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
+        first = np.concatenate(([True], ~same))
+        leader = ids[first][np.cumsum(first) - 1]
+        # A repeat of an earlier document of the batch is settled here. One row for each stretch
+        # asks the other batches, so a common one has few rows wherever it is compared.
+        settled = leader < ids
+        sent = first | (settled & np.concatenate(([True], ~same | (ids[1:] != ids[:-1]))))
+        return {"key": key[sent], "content": content[sent], "doc_id": ids[sent],
+                "settled": np.ma.array(ids[sent], mask=~settled[sent])}
+
+    group = Window.partitionBy("key", "settled")
+    before = F.lag("content").over(group.orderBy("content", "doc_id"))
+    repeats = F.col("settled").isNotNull() | before.eqNullSafe(F.col("content"))
+    unsure = F.min("content").over(group) != F.max("content").over(group)
+    mark = F.col("key").bitwiseXOR(F.shiftleft("content", 32))
+    return (map_rows(docs, rows, "key long, content long, doc_id long, settled long")
+            .select("doc_id", mark.alias("mark"), repeats.alias("repeats"), unsure.alias("unsure"))
+            .where("repeats or unsure").groupBy("doc_id")
+            .agg(F.collect_list(F.when(F.col("repeats"), F.col("mark"))).alias("repeats"),
+                 F.collect_list(F.when(~F.col("repeats"), F.col("mark"))).alias("unsure")))
+
+
+def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of the stretches in ``unsure``, and without bytes the spans of ``repeats``."""
     def rows(batch):
-        seen: dict[tuple[int, bytes], tuple] = {}
         out = []
-        for doc, text, keys in sorted(zip(batch["doc_id"], batch["text"], batch["keys"]),
-                                      key=lambda r: r[0]):
-            text_hash = xxhash.xxh32_intdigest(text)
-            found, first, windows = stretches(text, length)
-            for i in np.flatnonzero(np.isin(found, keys)):
-                key, at, count = int(found[i]), int(first[i]), int(windows[i])
-                part = text[at:at + count + length - 1]
-                if seen.setdefault((key, part), doc) < doc:
-                    # An earlier document of this batch has all of it: no text needs to move.
-                    out.append((key ^ doc, doc, text_hash, at, count, None))
-                else:
-                    out.append((key, doc, text_hash, at, count, part))
+        for doc, text, repeats, unsure in zip(*batch.values()):
+            found, text_hash = stretches(text, length), xxhash.xxh32_intdigest(text)
+            gone = np.flatnonzero(np.isin(found.mark, repeats))
+            for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1) if len(gone) else ():
+                first, last = int(found.first[run[0]]), int(run[-1])
+                windows = int(found.first[last] + found.windows[last]) - first
+                out.append((int(found.key[last]) ^ doc, doc, text_hash, first, windows, None))
+            for i in np.flatnonzero(np.isin(found.mark, unsure)):
+                first, windows = int(found.first[i]), int(found.windows[i])
+                out.append((int(found.key[i]), doc, text_hash, first, windows,
+                            text[first:first + windows + length - 1]))
         return dict(zip(("key", "doc_id", "text_hash", "first", "windows", "bytes"),
                         zip(*out) if out else [()] * 6))
 
-    return map_rows(docs, rows, STRETCH)
+    return map_rows(docs.select("doc_id", "text", "repeats", "unsure"), rows, STRETCH)
 
 
 def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
@@ -199,15 +226,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     length: int = 50) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept`` are UTF-8 bytes.
 
-    Every byte covered by a string of ``length`` bytes (at least 36) that also starts in a document
+    Every byte covered by a string of ``length`` bytes (36 to 60) that also starts in a document
     with a smaller id is removed. Null texts count as empty. A row without an id keeps its text and
     takes nothing from others. Rows that repeat an id take nothing from each other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         utf8(F.col(text_col)).alias("text"))
     named = texts.where("doc_id is not null")
-    shared = named.join(shared_keys(named.where(F.length("text") >= length), length), "doc_id")
-    spans = (repeated_spans(shared_stretches(shared, length), length).groupBy("doc_id")
+    marked = named.join(shared_marks(named.where(F.length("text") >= length), length), "doc_id")
+    spans = (repeated_spans(marked_stretches(marked, length), length).groupBy("doc_id")
              .agg(F.collect_list(F.struct("text_hash", "first", "end")).alias("spans")))
 
     def rows(batch):
