@@ -36,14 +36,20 @@ def base_code(base_num: Column | str) -> Column:
 
     Drop the first character, trim, read a decimal integer n; prefix 's/' when 7
     divides n, else 'a/' when 3 does, else 'e/'; then n in lower-case hex with at
-    least three digits, never cut. NULL when the rest is not an integer.
+    least three digits, never cut. NULL when the rest is not an integer. Up to 36
+    digits count after leading zeros.
     """
-    rest = F.trim(F.substring(_col(base_num), 2, 1 << 20))
-    n = F.when(rest.rlike(r"^[0-9]{1,18}$"), rest.try_cast("bigint"))
+    rest = F.btrim(F.substring(_col(base_num), 2, 1 << 30), F.lit(" \t\n\x0b\f\r"))
+    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("decimal(36,0)"))
     prefix = (F.when(n % 7 == 0, F.lit("s/"))
               .when(n % 3 == 0, F.lit("a/"))
               .otherwise(F.lit("e/")))
-    return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
+    # The lowest 15 hexadecimal digits are one number and those above them another.
+    low = n % F.lit(1 << 60)
+    high = ((n - low) / F.lit(1 << 60)).cast("bigint")
+    digits = (F.when(high > 0, F.format_string("%x%015x", high, low.cast("bigint")))
+              .otherwise(F.format_string("%03x", low.cast("bigint"))))
+    return F.when(n.isNotNull(), F.concat(prefix, digits))
 
 
 def upper_label(text: Column | str) -> Column:

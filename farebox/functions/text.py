@@ -64,11 +64,17 @@ def parse_strict(text: Column | str, kind: str) -> Column:
 def int_lenient(text: Column | str) -> Column:
     """Integer from integer text or decimal text without a fraction ('1.0' gives 1).
 
-    '1.5', 'nan', '' and any other text give NULL.
+    '1.5', 'nan', '' and any other text give NULL. The text before the point is what is read,
+    so a fraction of any length is neither rounded nor lost.
     """
     c = F.trim(_col(text))
-    d = c.try_cast("decimal(38,9)")
-    return F.when(c.rlike(DECIMAL_TEXT) & (d == F.floor(d)), d.try_cast("int"))
+    return F.when(c.rlike(DECIMAL_TEXT) & ~c.rlike(r"\..*[1-9]"), whole_part(c).try_cast("int"))
+
+
+def whole_part(number: Column) -> Column:
+    """The sign and the digits before the point of plain decimal text, as text."""
+    return F.concat(F.regexp_extract(number, r"^[+-]?", 0), F.lit("0"),
+                    F.regexp_extract(number, r"^[+-]?([0-9]*)", 1))
 
 
 def double_lenient(text: Column | str) -> Column:
@@ -81,4 +87,5 @@ def epoch_millis_lenient(text: Column | str) -> Column:
     """Epoch milliseconds from number text, fraction truncated; NULL if unreadable."""
     c = F.trim(_col(text))
     number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    return F.when(c.rlike(number), c.try_cast("decimal(38,6)").try_cast("bigint"))
+    return (F.when(c.rlike(DECIMAL_TEXT), whole_part(c).try_cast("bigint"))
+            .when(c.rlike(number), c.try_cast("decimal(38,18)").try_cast("bigint")))

@@ -14,7 +14,7 @@ from farebox import schemas as S
 from farebox.functions.codes import vendor_name
 from farebox.functions.fingerprint import surrogate_key
 from farebox.functions.time import SECOND_PATTERN, duration_minutes, month_start_date
-from farebox.operators.relational import dedup_first, fits_broadcast, lookup_join
+from farebox.operators.relational import dedup_first
 
 # Codes the green staging reads leniently (bad text gives NULL); yellow casts strictly.
 GREEN_SAFE_CODES = ("rate_code_id", "trip_type", "payment_type")
@@ -115,7 +115,7 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     survivors = dedup_first(trips, DEDUP_KEYS, ["dropoff_datetime"])
     payments = payment_types.select("payment_type",
                                     F.col("description").alias("payment_type_description"))
-    described = lookup_join(survivors, payments, "payment_type", "left")
+    described = survivors.join(payments, "payment_type", "left")
     trip_id = surrogate_key([F.col("vendor_id").cast("string"),
                              F.date_format("pickup_datetime", SECOND_PATTERN),
                              F.col("pickup_location_id").cast("string"),
@@ -140,12 +140,9 @@ def trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
     Every trip is kept; a location without a zone reads NULL borough and zone.
     """
-    small = fits_broadcast(zones)
     enriched = clean
     for role in ("pickup", "dropoff"):
-        lookup = zone_roles(zones, role)
-        enriched = enriched.join(F.broadcast(lookup) if small else lookup,
-                                 f"{role}_location_id", "left")
+        enriched = enriched.join(zone_roles(zones, role), f"{role}_location_id", "left")
     enriched = enriched.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
     fact = enriched.select(*S.names(S.TRIP_FACT_COLUMNS))

@@ -95,10 +95,13 @@ def earliest_source_rows(rows: DataFrame, key: str, source: str) -> DataFrame:
 
 
 def newest_value(target: DataFrame | None, ts: str):
-    """The target's largest ``ts`` (one scalar), or None for an empty or absent target."""
+    """The target's largest ``ts`` in microseconds since 1970, or None for no rows or no target.
+
+    A number, unlike a Python datetime, does not depend on the time zone of the driver.
+    """
     if target is None:
         return None
-    return target.agg(F.max(ts)).first()[0]
+    return target.agg(F.unix_micros(F.max(ts))).first()[0]
 
 
 def incremental_slice(source: DataFrame, newest, ts: str, lookback: str | None = None
@@ -111,7 +114,7 @@ def incremental_slice(source: DataFrame, newest, ts: str, lookback: str | None =
     """
     if newest is None:
         return source
-    cut = F.lit(newest)
+    cut = F.timestamp_micros(F.lit(newest))
     if lookback:
         cut = cut - F.expr(f"INTERVAL {lookback}")
     return source.filter(F.col(ts) > cut)

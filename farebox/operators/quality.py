@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import lookup_join, union_all
+from farebox.operators.relational import union_all
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -69,7 +69,7 @@ def check_accepted(df: DataFrame, col: str, values: list) -> DataFrame:
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` has no parent row."""
     keys = parent.select(F.col(key).alias(col)).distinct()
-    return lookup_join(child.filter(F.col(col).isNotNull()), keys, col, "left_anti")
+    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
 def _row_level(tests: list[DataTest]) -> DataFrame:

@@ -7,28 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after its row count is proven small.
-
-    Beyond the bound the frame is returned unmarked, so the join shuffles both sides.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a (normally small) lookup; broadcast when its size is proven, else shuffle."""
-    return df.join(checked_broadcast(lookup, max_rows), on, how)
-
 
 def union_all(frames: list[DataFrame], allow_missing: bool = False) -> DataFrame:
     """``UNION ALL`` by column name."""

@@ -17,8 +17,8 @@ from farebox.functions.codes import base_code, upper_label
 from farebox.functions.time import (calendar_date, duration_hours, hour_start, in_month,
                                     month_start, on_dates, ts_literal)
 from farebox.models import warehouse as wh
-from farebox.operators.relational import (compare_side_by_side, lookup_join, number_rows,
-                                          top_k, union_common)
+from farebox.operators.relational import (compare_side_by_side, number_rows, top_k,
+                                          union_common)
 from farebox.plans.common import prepare, run_dir, table
 from farebox.plans.warehouse import MONTHLY_ZONE_REVENUE_SQL, build_trip_fact
 from farebox.sinks.files import write_partitioned, write_single_file
@@ -109,7 +109,7 @@ def least_frequent_zones(spark: SparkSession, data_dir: str, k: int = 3) -> Data
                     .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n")))
     zones = table(spark, data_dir, "taxi_zones").select(
         F.col("LocationID").alias("PULocationID"), "Zone")
-    labelled = lookup_join(per_location, zones, "PULocationID", "left")
+    labelled = per_location.join(zones, "PULocationID", "left")
     per_zone = labelled.groupBy("Zone").agg(F.sum("n").cast("bigint").alias("num_trips"))
     order = [F.col("num_trips").asc(), F.col("Zone").asc_nulls_last()]
     return top_k(per_zone, order, k).select("position", "Zone", "num_trips")
@@ -131,7 +131,7 @@ def top_pickup_zone(spark: SparkSession, data_dir: str, day: str = "2019-11-18")
     per_location = trips.groupBy("PULocationID").agg(F.sum("total_amount").alias("sum_amount"))
     zones = table(spark, data_dir, "taxi_zones").select(
         F.col("LocationID").alias("PULocationID"), "Zone")
-    matched = lookup_join(per_location, zones, "PULocationID", "inner")
+    matched = per_location.join(zones, "PULocationID")
     order = [F.col("sum_amount").desc(), F.col("PULocationID").asc()]
     return top_k(matched, order, 1).select("PULocationID", "Zone", "sum_amount")
 
@@ -148,16 +148,15 @@ def top_tip_dropoff(spark: SparkSession, data_dir: str, month: str = "2019-11",
     if pickup_zone is None:
         busiest = top_k(trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n")),
                         [F.col("n").desc(), F.col("PULocationID").asc()], 1)
-        target = lookup_join(busiest, zones.select(F.col("LocationID").alias("PULocationID"),
-                                                    F.col("Zone").alias("target_zone")),
-                             "PULocationID", "inner").select("target_zone")
+        target = busiest.join(zones.select(F.col("LocationID").alias("PULocationID"),
+                                           F.col("Zone").alias("target_zone")), "PULocationID").select("target_zone")
     else:
         target = trips.sparkSession.createDataFrame([(pickup_zone,)], "target_zone string")
     pz = zones.select(F.col("LocationID").alias("PULocationID"),
                       F.col("Zone").alias("pickup_zone_name"))
     dz = zones.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("dropoff_zone"))
-    matched = lookup_join(lookup_join(trips.filter(F.col("tip_amount").isNotNull()), pz,
-                                      "PULocationID", "inner"), dz, "DOLocationID", "inner")
+    matched = (trips.filter(F.col("tip_amount").isNotNull()).join(pz, "PULocationID")
+               .join(dz, "DOLocationID"))
     chosen = matched.join(F.broadcast(target),
                           matched["pickup_zone_name"] == target["target_zone"], "inner")
     per_zone = chosen.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))
@@ -254,7 +253,7 @@ def labelled_hourly_revenue(spark: SparkSession, data_dir: str,
     zones = table(spark, data_dir, "taxi_zones").select(
         F.col("LocationID").alias("zone"), F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone_name"))
-    labelled = lookup_join(compare_services(spark, data_dir, since), zones, "zone", "inner")
+    labelled = compare_services(spark, data_dir, since).join(zones, "zone")
     return labelled.select("hour", "zone", "borough", "zone_name", "green_amount",
                            "green_number_records", "yellow_amount", "yellow_number_records")
 
@@ -356,7 +355,7 @@ def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("stack(2, 'pickup', PULocationID, 'dropoff', DOLocationID) "
                    "AS (role, location_id)")))
     ids = parts[0].unionByName(parts[1]).filter(F.col("location_id").isNotNull())
-    unmatched = lookup_join(ids, zones, "location_id", "left_anti")
+    unmatched = ids.join(zones, "location_id", "left_anti")
     return unmatched.groupBy("service", "role", "location_id").agg(
         F.count(F.lit(1)).alias("num_rows"))
 

@@ -54,17 +54,16 @@ def encode_with(docs: DataFrame, text: str, encoder: Callable[[pd.Series], np.nd
 
 def embed_documents(spark: SparkSession, data_dir: str, encoder=None,
                     table_name: str = "document_vectors") -> DataFrame:
-    """Rebuild the document vector table and point ``table_name`` at it.
+    """Rebuild the catalog table ``table_name`` of document vectors, for any session to read.
 
-    Each rebuild writes a fresh folder in the run folder and re-points the view, so
-    the previous vectors are replaced for readers without deleting anything.
+    Each rebuild writes a fresh folder, so readers of the previous vectors can finish.
     """
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit(""))
                                                       .alias("text"))
     vectors = encode_with(docs, "text", encoder) if encoder else hashed_bag_of_words(docs, "text")
     output = f"{run_dir(spark, 'embed_documents')}/{table_name}"
-    vectors.select("doc_id", "embedding").write.parquet(output)
-    spark.read.parquet(output).createOrReplaceTempView(table_name)
+    (vectors.select("doc_id", "embedding").write.mode("overwrite").option("path", output)
+     .saveAsTable(table_name))
     return spark.table(table_name)
 
 

@@ -51,15 +51,15 @@ def build_session(app_name: str = "farebox", master: str | None = None,
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20,
-                           minimum: int = 200, maximum: int = 100_000) -> int:
+                           minimum: int = 200) -> int:
     """Shuffle partitions for jobs over ``input_bytes`` of input.
 
     About one partition per ``partition_bytes`` of input keeps each reducer's share
     within executor memory; adaptive execution merges partitions that turn out small,
-    so erring high costs little. 100 TB at 128 MB gives about 780,000, capped here.
+    so erring high costs little. 100 TB at 128 MB gives about 780,000; larger partitions give
+    fewer.
     """
-    wanted = -(-input_bytes // partition_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, -(-input_bytes // partition_bytes))
 
 
 def work_root(spark: SparkSession) -> str:

@@ -38,7 +38,7 @@ def test_incremental_slice_is_strict_and_takes_all_on_first_run(spark):
     rows = spark.createDataFrame([(_ts("2020-01-01 00:00:00"),), (_ts("2020-01-02 00:00:00"),),
                                   (_ts("2020-01-03 00:00:00"),)], "ts timestamp")
     assert M.incremental_slice(rows, None, "ts").count() == 3
-    newest = _ts("2020-01-02 00:00:00")
+    newest = M.newest_value(rows.filter("ts < '2020-01-03'"), "ts")
     assert [r.ts for r in M.incremental_slice(rows, newest, "ts").collect()] == [
         _ts("2020-01-03 00:00:00")]
     assert M.incremental_slice(rows, newest, "ts", lookback="1 day").count() == 2

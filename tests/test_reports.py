@@ -58,9 +58,13 @@ def test_day_filter_reaches_the_scan(spark, small_dir):
 def test_base_code_examples(spark):
     from farebox.functions.codes import base_code
     df = spark.createDataFrame([("B02884",), ("B02682",), ("B00021",), ("B04096",), ("b03150 ",),
-                                ("Bxx",), ("B",)], "b string")
+                                ("Bxx",), ("B",), ("B\t21\n",), ("B0000000000000000000021",),
+                                ("B1234567890123456789012345",)], "b string")
     got = [r.c for r in df.select(base_code("b").alias("c")).collect()]
-    assert got == ["s/b44", "a/a7a", "s/015", "e/1000", "s/c4e", None, None]
+    big = 1234567890123456789012345
+    assert got == ["s/b44", "a/a7a", "s/015", "e/1000", "s/c4e", None, None, "s/015", "s/015",
+                   {0: "s/", 1: "a/", 2: "e/"}[0 if big % 7 == 0 else 1 if big % 3 == 0 else 2]
+                   + f"{big:x}"]
 
 
 def test_freshness_thresholds(spark, tmp_path):

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.sources.topics import land_topic, read_file_topic
+from farebox.sources.topics import read_file_topic
 from farebox.streaming import decode as D
 from farebox.streaming import jobs as J
 from farebox.streaming.sinks import read_batches
@@ -35,9 +35,9 @@ def test_copy_resumes_after_stop_without_loss_or_repeats(spark, small_dir, tmp_p
         J.copy_stream(decoded, ["msg_offset", "test_data", "event_timestamp"], f"{work}/sink",
                       f"{work}/quarantine", f"{work}/checkpoint")
 
-    land_topic(messages.filter(F.col("msg_offset") < middle), topic, 2)
+    messages.filter(F.col("msg_offset") < middle).write.parquet(topic)
     run()
-    land_topic(messages.filter(F.col("msg_offset") >= middle), topic, 2)
+    messages.filter(F.col("msg_offset") >= middle).write.mode("append").parquet(topic)
     run()
     run()
     got = read_batches(spark, f"{work}/sink", "msg_offset bigint, test_data int, "
@@ -48,27 +48,44 @@ def test_copy_resumes_after_stop_without_loss_or_repeats(spark, small_dir, tmp_p
     assert _rows(got) == _rows(expected)
 
 
-def test_watermark_drops_rows_for_closed_windows(spark, tmp_path):
+def hit_table(spark, folder, seconds, first_offset=0):
+    """Append made-up hit messages at these seconds after a fixed minute to a topic folder."""
     base = dt.datetime(2020, 3, 1, 0, 0, 0)
-    batches = [[10, 50], [130], [200], [20], [900]]
-    topic = str(tmp_path / "topic")
-    offset = 0
-    for seconds in batches:
-        rows = []
-        for s in seconds:
-            # made-up hit messages for the test
-            value = json.dumps({"test_data": 1,
-                                "event_timestamp": (base.timestamp() + s) * 1000 + 0.5})
-            rows.append((offset, base, value))
-            offset += 1
-        (spark.createDataFrame(rows, "msg_offset bigint, published_at timestamp, value string")
-         .repartition(1).write.mode("append").parquet(topic))
-    windows, n_batches, dropped = J.closed_window_counts(spark, topic, str(tmp_path / "w"),
-                                                         "15 seconds")
-    got = sorted((r.event_hour, r.num_hits) for r in windows.collect())
-    assert got == [(base, 2), (base + dt.timedelta(minutes=2), 1),
-                   (base + dt.timedelta(minutes=3), 1)]
-    assert dropped == 1
+    rows = [(first_offset + i, base, json.dumps(
+        {"test_data": 1, "event_timestamp": (base.timestamp() + s) * 1000 + 0.5}))
+        for i, s in enumerate(seconds)]
+    (spark.createDataFrame(rows, "msg_offset bigint, published_at timestamp, value string")
+     .repartition(1).write.mode("append").parquet(f"{folder}/hit_messages.parquet"))
+    return base
+
+
+def test_late_hits_are_counted_apart(spark, tmp_path):
+    # Window [0, 60) closes once a hit at 75 s or later has come; the hits at 20 and 59 are late.
+    base = hit_table(spark, tmp_path, [10, 74, 50, 130, 20, 200, 59, 199, 900])
+    got = {(r.event_hour - base).seconds: (r.num_hits, r.num_late)
+           for r in J.late_hit_counts(spark, str(tmp_path)).collect()}
+    assert got == {0: (2, 2), 60: (1, 0), 120: (1, 0), 180: (2, 0), 900: (1, 0)}
+
+
+def test_watermark_spans_chunks_of_offsets(spark, tmp_path):
+    seconds = [(i * 37) % 1000 for i in range(60)]
+    base = hit_table(spark, tmp_path, seconds)
+    hits = D.decode_hits(spark.read.parquet(f"{tmp_path}/hit_messages.parquet"))
+    got = {r.msg_offset: r.watermark for r in
+           J.with_watermark(hits, "15 seconds", chunk=7).collect()}
+    assert got == {i: base + dt.timedelta(seconds=max(seconds[:i]) - 15) if i else None
+                   for i in range(60)}
+
+
+@pytest.mark.parametrize("job", [J.stream_hits_copy, J.hit_window_counts])
+def test_stopped_job_resumes_in_its_work_folder(spark, tmp_path, job):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    hit_table(spark, data, [1, 2, 61])
+    job(spark, data, work=work)
+    hit_table(spark, data, [62, 63, 125], first_offset=3)
+    resumed = _rows(job(spark, data, work=work))
+    assert resumed == _rows(job(spark, data))
+    assert resumed == _rows(job(spark, data, work=work))
 
 
 def test_decoder_edge_values(spark):
@@ -76,7 +93,9 @@ def test_decoder_edge_values(spark):
     values = ['{"test_data": "1", "event_timestamp": ""}',
               '{"test_data": 2, "event_timestamp": 1700000000000.5}',
               '{"test_data": null, "event_timestamp": "1700000000001"}', '{"test_data": 3',
-              '[1, 2]']
+              '[1, 2]', '{"test_data": 1} junk', '{"test_data": 1}{"test_data": 2}',
+              '{"test_data": 1}] junk', "{'test_data': 1}", '{"test_data": 1}, {"test_data": 2}', "",
+              ' {"test_data": 1.0000000001, "event_timestamp": "1700000000000.9999999999"} ']
     df = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)],
                                "msg_offset bigint, published_at timestamp, value string")
     out = {r.msg_offset: (r.test_data, r.event_timestamp, r.decodable)
@@ -85,7 +104,8 @@ def test_decoder_edge_values(spark):
     assert out[0] == (1, None, True)
     assert out[1] == (2, ts, True)
     assert out[2] == (None, ts + dt.timedelta(milliseconds=1), True)
-    assert out[3][2] is False and out[4][2] is False
+    assert not any(out[i][2] for i in range(3, 11))
+    assert out[11] == (None, ts, True)
 
 
 def test_published_messages_round_trip(spark, small_dir):
@@ -101,14 +121,13 @@ def test_published_messages_round_trip(spark, small_dir):
     assert sorted((m["lpep_pickup_datetime"], m["total_amount"]) for m in msgs) == expected
 
 
-def test_sessions_and_late_report_run(spark, small_dir):
-    sessions = J.route_sessions(spark, small_dir)
-    assert set(sessions.columns) == {"session_start", "session_end", "PULocationID",
-                                     "DOLocationID", "num_trips"}
-    report = J.late_hit_counts(spark, small_dir, parts=4).first()
-    valid = D.decode_hits(spark.read.parquet(f"{small_dir}/hit_messages.parquet")).filter(
-        "counts").count()
-    assert report.num_hits + report.rows_dropped_by_watermark <= valid
+def test_every_ride_and_hit_is_counted_once(spark, medium_dir):
+    rides, hits = (spark.read.parquet(f"{medium_dir}/{t}_messages.parquet") for t in ("ride", "hit"))
+    sessions = J.route_sessions(spark, medium_dir)
+    assert sessions.agg(F.sum("num_trips")).first()[0] == D.decode_rides(rides).where("counts").count()
+    report = J.late_hit_counts(spark, medium_dir).agg(F.sum("num_hits"), F.sum("num_late")).first()
+    assert sum(report) == D.decode_hits(hits).where("counts").count()
+    assert report[1] > 0
 
 
 def test_two_phase_sessions_equal_a_sequential_scan(spark):
