@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import map_rows, utf8
@@ -81,38 +82,93 @@ def stretches(text: bytes, length: int) -> Stretches:
     return Stretches(*map(np.concatenate, zip(*found)))
 
 
-def shared_marks(docs: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, repeats, unsure)``: marks of each document's stretches that occur elsewhere.
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Document ids as differences from the smallest, in as few bytes each as they need."""
+    above = (ids - ids.min()).view(np.uint64)
+    return int(ids.min()).to_bytes(8, "little", signed=True) + above.astype(
+        np.min_scalar_type(above.max())).tobytes()
 
-    Those in ``repeats`` are in a document with a smaller id as a whole. Those in ``unsure`` share
-    their key with other stretches only.
+
+def unpack_ids(data: bytes, count: int) -> np.ndarray:
+    least = int.from_bytes(data[:8], "little", signed=True)
+    return np.frombuffer(data, f"<u{(len(data) - 8) // count}", offset=8).astype(np.int64) + least
+
+
+def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Keys, contents and document ids of all stretches, as packed arrays by range of keys.
+
+    A stretch that repeats one of an earlier document in the same batch is settled at once: its
+    mark is in a row that has a ``doc_id``. For each stretch one document asks the other batches,
+    so a common one has few entries wherever it is compared.
     """
     def rows(batch):
         found = [stretches(t, length) for t in batch["text"]]
         ids = np.repeat(np.array(batch["doc_id"], np.int64), [len(f.key) for f in found])
         key, content = (np.concatenate([getattr(f, c) for f in found]) for c in ("key", "content"))
+        order = np.lexsort((ids, content, key.view(np.uint64)))
+        key, content, ids = key[order], content[order], ids[order]
+        first = np.concatenate(([True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
+        settled = ids[first][np.cumsum(first) - 1] < ids
+        out = [(doc % buckets, doc, marks.tobytes(), None, None) for doc, marks in
+               by_document(ids[settled], key[settled] ^ (content[settled] << 32))]
+        key, content, ids = key[first], content[first], ids[first]
+        bucket = (key.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
+        out += [(int(bucket[a]), None, key[a:b].tobytes(), content[a:b].astype("<u4").tobytes(),
+                 pack_ids(ids[a:b])) for a, b in zip(edges, edges[1:])]
+        return dict(zip(("bucket", "doc_id", "keys", "contents", "ids"), zip(*out)))
+
+    return map_rows(docs, rows,
+                    "bucket long, doc_id long, keys binary, contents binary, ids binary")
+
+
+def by_document(ids: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The marks of each document."""
+    order = np.argsort(ids, kind="stable")
+    documents, starts = np.unique(ids[order], return_index=True)
+    return zip(documents.tolist(), np.split(marks[order], starts[1:]))
+
+
+def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> DataFrame:
+    """``(doc_id, repeats, unsure)``: marks of each document's stretches that occur elsewhere.
+
+    Those in ``repeats`` are in a document with a smaller id as a whole. Those in ``unsure`` share
+    their key with other stretches only. ``bucket_bytes`` is how much text has its stretches
+    compared together; both columns are lists of packed arrays.
+    """
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def compared(rows: list[tuple]) -> list[tuple]:
+        key, content, ids = (np.concatenate(part) for part in zip(*(
+            (np.frombuffer(k, np.int64), np.frombuffer(c, "<u4").astype(np.int64),
+             unpack_ids(i, len(k) // 8)) for _, _, k, c, i in rows)))
         order = np.lexsort((ids, content, key))
         key, content, ids = key[order], content[order], ids[order]
-        same = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
-        first = np.concatenate(([True], ~same))
-        leader = ids[first][np.cumsum(first) - 1]
-        # A repeat of an earlier document of the batch is settled here. One row for each stretch
-        # asks the other batches, so a common one has few rows wherever it is compared.
-        settled = leader < ids
-        sent = first | (settled & np.concatenate(([True], ~same | (ids[1:] != ids[:-1]))))
-        return {"key": key[sent], "content": content[sent], "doc_id": ids[sent],
-                "settled": np.ma.array(ids[sent], mask=~settled[sent])}
-
-    group = Window.partitionBy("key", "settled")
-    before = F.lag("content").over(group.orderBy("content", "doc_id"))
-    repeats = F.col("settled").isNotNull() | before.eqNullSafe(F.col("content"))
-    unsure = F.min("content").over(group) != F.max("content").over(group)
-    mark = F.col("key").bitwiseXOR(F.shiftleft("content", 32))
-    return (map_rows(docs, rows, "key long, content long, doc_id long, settled long")
-            .select("doc_id", mark.alias("mark"), repeats.alias("repeats"), unsure.alias("unsure"))
-            .where("repeats or unsure").groupBy("doc_id")
-            .agg(F.collect_list(F.when(F.col("repeats"), F.col("mark"))).alias("repeats"),
-                 F.collect_list(F.when(~F.col("repeats"), F.col("mark"))).alias("unsure")))
+        new_key = np.concatenate(([True], key[1:] != key[:-1]))
+        leads = new_key | np.concatenate(([True], content[1:] != content[:-1]))
+        group = np.cumsum(new_key) - 1
+        mark = key ^ (content << 32)
+        unsure = leads & (np.bincount(group, leads) > 1)[group]
+        return ([(doc, marks.tobytes(), None) for doc, marks in by_document(ids[~leads], mark[~leads])]
+                + [(doc, None, marks.tobytes())
+                   for doc, marks in by_document(ids[unsure], mark[unsure])])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, bucket in groupby(rows, key=lambda row: row[0]):
+            bucket = list(bucket)
+            out = [(row[1], row[2], None) for row in bucket if row[1] is not None]
+            if len(out) < len(bucket):
+                out += compared([row for row in bucket if row[1] is None])
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))],
+                    names=["doc_id", "repeats", "unsure"])
+
+    return (packed_stretches(docs, length, max(1, size // bucket_bytes))
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, "doc_id long, repeats binary, unsure binary").groupBy("doc_id")
+            .agg(F.collect_list("repeats").alias("repeats"), F.collect_list("unsure").alias("unsure")))
 
 
 def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -121,6 +177,7 @@ def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
         out = []
         for doc, text, repeats, unsure in zip(*batch.values()):
             found, text_hash = stretches(text, length), xxhash.xxh32_intdigest(text)
+            repeats, unsure = (np.frombuffer(b"".join(m), np.int64) for m in (repeats, unsure))
             gone = np.flatnonzero(np.isin(found.mark, repeats))
             for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1) if len(gone) else ():
                 first, last = int(found.first[run[0]]), int(run[-1])
