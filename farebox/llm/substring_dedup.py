@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from farebox.llm.common import map_rows, utf8
 
@@ -287,8 +288,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a smaller id is removed. Null texts count as empty. A row without an id keeps its text and
     takes nothing from others. Rows that repeat an id take nothing from each other.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        utf8(F.col(text_col)).alias("text"))
+    doc_id = F.col(id_col)
+    if id_col != "doc_id" or docs.schema[id_col].dataType != LongType():
+        doc_id = doc_id.cast("long").alias("doc_id")
+    texts = docs.select(doc_id, utf8(F.col(text_col)).alias("text"))
     named = texts.where("doc_id is not null")
     marked = named.join(shared_marks(named.where(F.length("text") >= length), length), "doc_id")
     spans = (repeated_spans(marked_stretches(marked, length), length).groupBy("doc_id")
@@ -303,7 +306,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out.append((doc, len(text), removed, runs, kept))
         return dict(zip(("doc_id", "n_bytes", "n_removed", "n_spans", "kept"), zip(*out)))
 
-    # Both joins read the same shuffled texts.
+    # Both joins read the same shuffled texts, which Spark notices only as long as their plans are
+    # alike to the last alias.
     unnamed = texts.where("doc_id is null").withColumn(
         "spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return map_rows(named.join(spans, "doc_id", "left").unionByName(unnamed), rows,
