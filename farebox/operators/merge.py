@@ -3,9 +3,7 @@
 Targets are partitioned by a column that every key determines (the pickup date of a
 fingerprint that contains the pickup time, the pickup month of a trip id), so a merge
 only reads the target partitions its batch touches, never the whole history. The
-``*_table`` variants work on catalog tables that are also clustered into buckets by
-the key: they read the touched partitions bucket by bucket, without a shuffle, and
-shuffle only the batch to match; the path variants work on plain Parquet folders.
+``*_table`` variants work on catalog tables, the path variants on plain Parquet folders.
 """
 
 from __future__ import annotations
@@ -81,17 +79,28 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, target_path: str,
     append(new_rows(spark, batch, target_path, key, partition_by), target_path, partition_by)
 
 
-def earliest_source_rows(rows: DataFrame, key: str, source: str) -> DataFrame:
-    """Per key, all rows from the earliest source (by ``source`` order) that holds it.
+def contested_keys(held: DataFrame, key: str, source: str) -> DataFrame:
+    """Keys that more than one source holds, one row each, with the first of their sources.
 
-    This is what loading the sources one by one in order with an insert-only merge
-    keeps. The minimum per key is a partial aggregate, so a key repeated in a third of
-    all rows still sends one row per map task; joining it back is a shuffle join that
-    adaptive execution splits when a key is skewed.
+    The minimum and maximum per key are partial aggregates, so a key repeated in a third of
+    all rows still sends one row per map task.
     """
-    first = rows.groupBy(key).agg(F.min(source).alias("_first_source"))
-    kept = rows.join(first, on=key, how="inner")
-    return kept.filter(F.col(source) == F.col("_first_source")).drop("_first_source")
+    return (held.groupBy(key).agg(F.min(source).alias("first_source"),
+                                  F.max(source).alias("last_source"))
+            .filter("first_source <> last_source").select(key, "first_source"))
+
+
+def first_source_rows(rows: DataFrame, contested: DataFrame, key: str, source: str
+                      ) -> DataFrame:
+    """Per key, all rows from the first source that holds it.
+
+    This is what loading the sources one by one in order with an insert-only merge keeps.
+    ``contested`` is the stored result of ``contested_keys``. With no aggregate between the
+    shuffle and the join, adaptive execution can split a key that many rows share.
+    """
+    return (rows.join(contested, key, "left")
+            .filter(F.col("first_source").isNull() | (F.col("first_source") == F.col(source)))
+            .select(*rows.columns))
 
 
 def newest_value(target: DataFrame | None, ts: str):
@@ -120,64 +129,71 @@ def incremental_slice(source: DataFrame, newest, ts: str, lookback: str | None =
     return source.filter(F.col(ts) > cut)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished, by the marker that Spark leaves last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def merged_rows(spark: SparkSession, batch: DataFrame, target: DataFrame | None,
+                key: list[str], partition_by: str, staging_path: str) -> DataFrame:
+    """The partitions a batch touches as they are after the upsert, stored at ``staging_path``.
+
+    Overwriting partitions removes their old files first. If a job stops there, running the
+    upsert again with the same ``staging_path`` takes the rows stored here, so none are lost.
+    """
+    if not is_complete(spark, staging_path):
+        merged = batch
+        if target is not None:
+            kept = touched(target, batch, partition_by).join(batch.select(*key), key, "left_anti")
+            merged = kept.unionByName(batch, allowMissingColumns=True)
+        merged.write.mode("overwrite").parquet(staging_path)
+    return spark.read.parquet(staging_path)
+
+
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target_path: str, key: list[str],
                       partition_by: str, staging_path: str) -> None:
     """Replace target rows whose key is in the batch and insert the rest.
 
-    Only the partitions the batch touches are rewritten: their current rows minus the
-    batch keys, plus the batch, are staged first and then written over those
-    partitions with dynamic partition overwrite. New batch columns are kept; older
-    rows read NULL in them.
+    Only the partitions the batch touches are rewritten, from their merged rows (see
+    ``merged_rows``). New batch columns are kept; older rows read NULL in them.
     """
     target = read_if_exists(spark, target_path, merge_schema=True)
-    if target is None:
-        merged = batch
-    else:
-        current = touched(target, batch, partition_by)
-        kept = current.join(batch.select(*key), on=key, how="left_anti")
-        merged = kept.unionByName(batch, allowMissingColumns=True)
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = merged_rows(spark, batch, target, key, partition_by, staging_path)
     (rebalance(staged, [partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
      .parquet(target_path))
 
 
-def merge_insert_only_table(spark: SparkSession, batch: DataFrame, table_name: str,
-                            key: str, partition_by: str, buckets: int) -> None:
-    """Insert-only merge into a catalog table partitioned by ``partition_by`` and
-    clustered by ``key`` into ``buckets`` buckets.
+def merge_insert_only_table(spark: SparkSession, batch: DataFrame, table_name: str, key: str,
+                            partition_by: str, source: str, contested_path: str) -> None:
+    """Insert the batch rows whose key the table lacks; never update.
 
-    ``key`` must determine the partition value (a fingerprint that contains the
-    pickup time determines the pickup date). The touched partitions are read bucket
-    by bucket without a shuffle; only the batch is shuffled to match, and the new
-    rows are written one file per bucket and partition.
+    If several sources of the batch hold a key, the rows of the first go in, repeats
+    included. ``key`` must determine the partition value. ``batch`` should be stored, as it is
+    read three times; the contested keys are stored at ``contested_path``.
     """
     target = spark.table(table_name)
-    existing = touched(target, batch, partition_by).select(key)
-    fresh = batch.join(existing, key, "left_anti")
-    fresh.repartition(buckets, key).select(*target.columns).write.insertInto(table_name)
+    # Rows already in the table count as an earlier source than any in the batch.
+    stored = touched(target, batch, partition_by).select(key, F.lit("").alias(source))
+    held = batch.select(key, source).unionByName(stored)
+    contested_keys(held, key, source).write.parquet(contested_path)
+    fresh = first_source_rows(batch, spark.read.parquet(contested_path), key, source)
+    rebalance(fresh.select(*target.columns), [partition_by]).write.insertInto(table_name)
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, table_name: str, key: str,
-                 partition_by: str, buckets: int, staging_path: str) -> None:
+                 partition_by: str, staging_path: str) -> None:
     """Replace rows of a catalog table whose ``key`` is in the batch; insert the rest.
 
-    The table is partitioned by ``partition_by`` (which ``key`` determines) and
-    clustered by ``key``. Columns new in the batch are added to the table first;
-    older rows read NULL in them. The touched partitions are read bucketed (no
-    shuffle of history), merged with the batch in a staging folder, and written back
-    over just those partitions.
+    The table is partitioned by ``partition_by``, which ``key`` determines. Columns new in
+    the batch are added to the table first; older rows read NULL in them. Only the touched
+    partitions are rewritten, from their merged rows (see ``merged_rows``).
     """
     from farebox.sinks.tables import add_missing_columns
     add_missing_columns(spark, table_name, batch)
-    target = spark.table(table_name)
-    current = touched(target, batch, partition_by)
-    kept = current.join(batch.select(key), key, "left_anti")
-    merged = kept.unionByName(batch, allowMissingColumns=True)
-    merged.write.parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    out = staged.repartition(buckets, key).select(*spark.table(table_name).columns)
+    staged = merged_rows(spark, batch, spark.table(table_name), [key], partition_by, staging_path)
+    out = rebalance(staged.select(*spark.table(table_name).columns), [partition_by])
     # insertInto takes the overwrite mode from the session, so set it for this write only
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -2,9 +2,8 @@
 
 ``incremental_trip_fact`` grows a stored trip fact with only the trips picked up after
 its newest pickup and upserts them by ``trip_id``; the fact is a catalog table
-partitioned by pickup month and clustered by trip id. A trip id fixes its pickup
-month, so an upsert reads and rewrites only the months its rows fall in, and reads
-them without shuffling them. ``append_with_new_columns`` appends a batch carrying a column the
+partitioned by pickup month. A trip id fixes its pickup month, so an upsert reads and
+rewrites only the months its rows fall in. ``append_with_new_columns`` appends a batch carrying a column the
 stored table lacks: the table's schema gains the column first.
 """
 
@@ -18,7 +17,6 @@ from farebox.functions.time import month_start_date, ts_literal
 from farebox.models import warehouse as wh
 from farebox.operators.merge import incremental_slice, newest_value, upsert_table
 from farebox.plans.common import run_dir, table
-from farebox.plans.loads import default_buckets, table_buckets
 from farebox.plans.warehouse import TRIP_FACT_SQL
 from farebox.sinks.tables import add_missing_columns, ensure_table
 
@@ -48,8 +46,7 @@ def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
     staged = spark.read.parquet(staging)
     if staged.isEmpty():
         return
-    upsert_table(spark, staged, target, "trip_id", PARTITION, table_buckets(spark, target),
-                 f"{work}/merge/run{run}")
+    upsert_table(spark, staged, target, "trip_id", PARTITION, f"{work}/merge/run{run}")
 
 
 def incremental_trip_fact(spark: SparkSession, data_dir: str,
@@ -66,7 +63,7 @@ def incremental_trip_fact(spark: SparkSession, data_dir: str,
     work = run_dir(spark, "incremental_trip_fact")
     target = f"trip_fact_{work.rsplit('/', 1)[-1][:12]}"
     ensure_table(spark, target, S.TRIP_FACT_COLUMNS + [(PARTITION, "date")], f"{work}/{target}",
-                 [PARTITION], bucket_by="trip_id", buckets=default_buckets(spark))
+                 [PARTITION])
 
     def before(cut_text):
         cut = ts_literal(cut_text)

@@ -56,29 +56,52 @@ def test_upsert_replaces_and_inserts_rewriting_touched_partitions(spark, tmp_pat
     assert got == {("a", 2, "p1", "new"), ("c", 3, "p1", "new"), ("b", 1, "p2", None)}
 
 
-def test_table_merge_reads_history_bucketed_and_shuffles_only_the_batch(spark, tmp_path):
+def test_table_merge_splits_a_fingerprint_that_a_third_of_the_rows_share(spark, tmp_path):
     from farebox import schemas as S
     from farebox.sinks.tables import ensure_table
     from tests.compare import plan_text
-    layout = [("k", "string"), ("v", "int"), ("d", "date")]
+    layout = [("k", "string"), ("f", "string"), ("d", "date")]
     name = "merge_probe_" + tmp_path.name.replace("-", "_")
-    ensure_table(spark, name, layout, str(tmp_path / "t"), ["d"], bucket_by="k", buckets=4)
-    day = dt.date(2020, 1, 1)
-    first = spark.createDataFrame([(str(i), i, day) for i in range(50)], S.ddl(layout))
-    M.merge_insert_only_table(spark, first, name, "k", "d", 4)
-    batch = spark.createDataFrame([(str(i), i, day) for i in range(40, 60)] + [("59", 59, day)],
-                                  S.ddl(layout))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ensure_table(spark, name, layout, str(tmp_path / "t"), ["d"])
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+        F.concat(F.lit("file"), (F.col("id") % 2).cast("string")).alias("f"),
+        F.lit(dt.date(2020, 1, 1)).alias("d"))
+    rows.write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    previous = {k: spark.conf.get(k) for k in settings}
     try:
-        existing = M.touched(spark.table(name), batch, "d").select("k")
-        plan = plan_text(batch.join(existing, "k", "left_anti"), "simple")
-        assert "Bucketed: true" in plan
-        assert plan.count("Exchange hashpartitioning") == 1
-        M.merge_insert_only_table(spark, batch, name, "k", "d", 4)
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        contested = M.contested_keys(batch, "k", "f")
+        contested.write.parquet(str(tmp_path / "contested"))
+        kept = M.first_source_rows(batch, spark.read.parquet(str(tmp_path / "contested")), "k", "f")
+        kept.collect()
+        assert "skew=true" in plan_text(kept, "simple")
+        M.merge_insert_only_table(spark, batch, name, "k", "d", "f", str(tmp_path / "c1"))
+        M.merge_insert_only_table(spark, batch, name, "k", "d", "f", str(tmp_path / "c2"))
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert spark.table(name).count() == 61
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    # the first file's 10,000 rows of the shared fingerprint, and all rows of the others
+    assert spark.table(name).count() == 50_000
+    assert spark.table(name).filter("k = 'hot' and f <> 'file0'").isEmpty()
+
+
+def test_upsert_stopped_after_removing_a_partition_loses_nothing(spark, tmp_path):
+    target = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p1")], "k string, v int, p string")
+    M.upsert_partitions(spark, first, target, ["k"], "p", str(tmp_path / "s1"))
+    batch = spark.createDataFrame([("a", 2, "p1")], "k string, v int, p string")
+    M.merged_rows(spark, batch, spark.read.parquet(target), ["k"], "p", str(tmp_path / "s2"))
+    # as if the job had stopped here with the old files of the partition removed
+    first.limit(0).write.mode("overwrite").parquet(target)
+    M.upsert_partitions(spark, batch, target, ["k"], "p", str(tmp_path / "s2"))
+    assert {(r.k, r.v) for r in spark.read.parquet(target).collect()} == {("a", 2), ("b", 1)}
 
 
 def test_table_upsert_replaces_inserts_and_adds_columns(spark, tmp_path):
@@ -86,11 +109,11 @@ def test_table_upsert_replaces_inserts_and_adds_columns(spark, tmp_path):
     from farebox.sinks.tables import ensure_table
     layout = [("k", "string"), ("v", "int"), ("p", "string")]
     name = "upsert_probe_" + tmp_path.name.replace("-", "_")
-    ensure_table(spark, name, layout, str(tmp_path / "t"), ["p"], bucket_by="k", buckets=4)
+    ensure_table(spark, name, layout, str(tmp_path / "t"), ["p"])
     first = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p2")], S.ddl(layout))
-    M.upsert_table(spark, first, name, "k", "p", 4, str(tmp_path / "s1"))
+    M.upsert_table(spark, first, name, "k", "p", str(tmp_path / "s1"))
     batch = spark.createDataFrame([("a", 2, "p1", "new"), ("c", 3, "p1", "new")],
                                   "k string, v int, p string, extra string")
-    M.upsert_table(spark, batch, name, "k", "p", 4, str(tmp_path / "s2"))
+    M.upsert_table(spark, batch, name, "k", "p", str(tmp_path / "s2"))
     got = {(r.k, r.v, r.p, r.extra) for r in spark.table(name).collect()}
     assert got == {("a", 2, "p1", "new"), ("c", 3, "p1", "new"), ("b", 1, "p2", None)}
