@@ -45,7 +45,7 @@ def enforce_contract(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame
 
 
 def _stage(raw: DataFrame, service: str, layout: list[tuple[str, str]],
-           safe: tuple[str, ...]) -> DataFrame:
+           safe: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
     pickup, dropoff = S.SERVICE_TIMES[service]
     renames = dict(S.STAGE_RENAMES)
     renames[pickup] = "pickup_datetime"
@@ -59,21 +59,21 @@ def _stage(raw: DataFrame, service: str, layout: list[tuple[str, str]],
         else:
             col = col.cast(sql_type)
         out.append(col.alias(name))
-    return raw.filter(F.col("VendorID").isNotNull()).select(*out)
+    return raw.filter(F.col("VendorID").isNotNull()).select(*out, *keep)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Green trips with shared names, exact money, and no rows without a vendor.
 
     Rate code, trip type and payment type are read leniently; congestion surcharge
-    and the lineage column are dropped.
+    and the lineage column are dropped, unless ``keep`` names them.
     """
-    return _stage(raw, "green", S.STAGE_GREEN_COLUMNS, GREEN_SAFE_CODES)
+    return _stage(raw, "green", S.STAGE_GREEN_COLUMNS, GREEN_SAFE_CODES, keep)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Yellow trips with shared names, exact money, strict casts, vendor required."""
-    return _stage(raw, "yellow", S.STAGE_YELLOW_COLUMNS, ())
+    return _stage(raw, "yellow", S.STAGE_YELLOW_COLUMNS, (), keep)
 
 
 def stage_fhv(raw_loaded: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def stage_fhv(raw_loaded: DataFrame) -> DataFrame:
                     F.col("Affiliated_base_number").alias("affiliated_base_number")))
 
 
-def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_trips(green: DataFrame, yellow: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both staged services on all columns; yellow gets trip type 1 and e-hail fee 0."""
     g = green.withColumn("service_type", F.lit("Green"))
     y = yellow.withColumns({
@@ -96,23 +96,30 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
         "ehail_fee": F.lit(0).cast(S.MONEY),
         "service_type": F.lit("Yellow"),
     })
-    cols = S.names(S.UNION_COLUMNS)
+    cols = [*S.names(S.UNION_COLUMNS), *keep]
     return g.select(*cols).unionByName(y.select(*cols))
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """One row per trip key, with a surrogate ``trip_id`` and the payment description.
+CLEAN_ORDER = [c for c in S.names(S.CLEAN_TRIP_COLUMNS)
+               if c not in ("trip_id", "payment_type_description")]
+
+
+def surviving_trips(unioned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per trip key; columns in ``keep`` decide last between equal rows.
 
     The key is (vendor, pickup time, pickup location, service). The survivor has the
     earliest drop-off, NULL first; remaining ties go to the row smallest in the other
     columns in output order, so any partitioning keeps the same row.
     """
-    ordered = [c for c in S.names(S.CLEAN_TRIP_COLUMNS)
-               if c not in ("trip_id", "payment_type_description")]
     trips = (unioned
              .withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-             .select(*ordered))
-    survivors = dedup_first(trips, DEDUP_KEYS, ["dropoff_datetime"])
+             .select(*CLEAN_ORDER, *keep))
+    return dedup_first(trips, DEDUP_KEYS, ["dropoff_datetime"])
+
+
+def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Surviving trips with a surrogate ``trip_id`` and the payment description."""
+    survivors = surviving_trips(unioned)
     payments = payment_types.select("payment_type",
                                     F.col("description").alias("payment_type_description"))
     described = survivors.join(payments, "payment_type", "left")
@@ -122,7 +129,7 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
                              F.col("service_type")])
     return described.select(
         trip_id.alias("trip_id"),
-        *[c for c in ordered],
+        *CLEAN_ORDER,
         F.coalesce(F.col("payment_type_description"), F.lit(UNKNOWN_PAYMENT))
         .alias("payment_type_description"),
     )

@@ -129,10 +129,9 @@ def incremental_slice(source: DataFrame, newest, ts: str, lookback: str | None =
     return source.filter(F.col(ts) > cut)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has finished, by the marker that Spark leaves last."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
 
 def merged_rows(spark: SparkSession, batch: DataFrame, target: DataFrame | None,
@@ -142,7 +141,8 @@ def merged_rows(spark: SparkSession, batch: DataFrame, target: DataFrame | None,
     Overwriting partitions removes their old files first. If a job stops there, running the
     upsert again with the same ``staging_path`` takes the rows stored here, so none are lost.
     """
-    if not is_complete(spark, staging_path):
+    # Spark leaves this marker when a write has finished.
+    if not path_exists(spark, f"{staging_path}/_SUCCESS"):
         merged = batch
         if target is not None:
             kept = touched(target, batch, partition_by).join(batch.select(*key), key, "left_anti")

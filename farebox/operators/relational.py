@@ -66,6 +66,24 @@ def number_rows(df: DataFrame, order: list[Column], position: str = "position")
     return df.select(F.row_number().over(w).alias(position), *df.columns)
 
 
+def rank_rows(df: DataFrame, order: list[Column], path: str, position: str = "position"
+              ) -> DataFrame:
+    """Number every row of a result of any size by ``order`` (1-based), stored at ``path``.
+
+    Rows are split into ranges of the order. Each range is numbered by itself, from where the
+    rows of the ranges before it end, so only one row per range is put in a global order.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return stored.join(starts, "_range").select(
+        (F.col("_start") + within).cast("int").alias(position), *df.columns)
+
+
 def compare_side_by_side(left: DataFrame, right: DataFrame, keys: list[str],
                          left_prefix: str, right_prefix: str) -> DataFrame:
     """Full outer join on ``keys``; measures get a prefix and a missing side stays NULL."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import number_rows
+from farebox.operators.relational import rank_rows
 from farebox.plans.common import run_dir, table
 from farebox.sinks.files import write_json
 from farebox.sources.payloads import explode_records, text_or_default, unreadable
@@ -47,8 +47,9 @@ def brand_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = F.col("price").cast("decimal(38,9)")
     per_brand = records.groupBy("brand").agg(
         F.round(F.avg(exact), 2).cast("double").alias("avg_price"))
-    return number_rows(per_brand, [F.col("avg_price").desc_nulls_last(),
-                                   F.col("brand").asc_nulls_last()])
+    return rank_rows(per_brand, [F.col("avg_price").desc_nulls_last(),
+                                 F.col("brand").asc_nulls_last()],
+                     f"{run_dir(spark, 'brand_average_price')}/brands")
 
 
 _ELEMENTS_SQL = """

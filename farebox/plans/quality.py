@@ -27,7 +27,7 @@ from farebox.plans.common import run_dir, table
 from farebox.plans.loads import loaded_fhv
 from farebox.plans.warehouse import (CLEAN_TRIPS_SQL, MONTHLY_ZONE_REVENUE_SQL,
                                      STAGE_GREEN_SQL, STAGE_YELLOW_SQL, TRIP_FACT_SQL,
-                                     VENDOR_DIMENSION_SQL, ZONE_DIMENSION_SQL)
+                                     VENDOR_DIMENSION_SQL, ZONE_DIMENSION_SQL, build_trip_fact)
 
 SERVICES = ["Green", "Yellow"]
 
@@ -131,9 +131,8 @@ def fact_quality_report(spark: SparkSession, data_dir: str, fail: bool = False)
 
 
 def fact_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact's column names and types against its declared contract."""
-    fact = build_warehouse(spark, data_dir).trip_fact
-    return Q.check_contract(fact, S.TRIP_FACT_COLUMNS)
+    """The fact's column names and types against its declared contract; no trip is read."""
+    return Q.check_contract(build_trip_fact(spark, data_dir), S.TRIP_FACT_COLUMNS)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.codes import base_code, upper_label
@@ -18,7 +18,7 @@ from farebox.functions.time import (calendar_date, duration_hours, hour_start, i
                                     month_start, on_dates, ts_literal)
 from farebox.models import warehouse as wh
 from farebox.operators.relational import (compare_side_by_side, number_rows, top_k,
-                                          union_common)
+                                          union_all, union_common)
 from farebox.plans.common import prepare, run_dir, table
 from farebox.plans.warehouse import MONTHLY_ZONE_REVENUE_SQL, build_trip_fact
 from farebox.sinks.files import write_partitioned, write_single_file
@@ -35,6 +35,35 @@ def trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Trip table, pickup time and pickup location of each service.
+PICKUPS = {"yellow": ("yellow_trips", "tpep_pickup_datetime", "PULocationID"),
+           "green": ("green_trips", "lpep_pickup_datetime", "PULocationID"),
+           "fhv": ("fhv_trips", "pickup_datetime", "PUlocationID"),
+           "high_volume": ("fhvhv_trips", "pickup_datetime", "PULocationID")}
+
+
+def service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's share of all raw trips per pickup borough and month.
+
+    Trips are counted per location before zones are looked up, so the join and the shares work
+    on a few rows per location and month. Trips without a known location are 'Unknown'.
+    """
+    per_location = union_all([
+        table(spark, data_dir, name)
+        .groupBy(F.col(location).alias("LocationID"),
+                 F.trunc(pickup, "month").alias("trip_month"))
+        .agg(F.count(F.lit(1)).alias("num_trips"))
+        .withColumn("service_type", F.lit(service))
+        for service, (name, pickup, location) in PICKUPS.items()])
+    boroughs = table(spark, data_dir, "taxi_zones").select("LocationID", "Borough")
+    counts = (per_location.join(boroughs, "LocationID", "left")
+              .groupBy(F.coalesce("Borough", F.lit("Unknown")).alias("pickup_borough"),
+                       "trip_month", "service_type")
+              .agg(F.sum("num_trips").alias("num_trips")))
+    all_services = F.sum("num_trips").over(Window.partitionBy("pickup_borough", "trip_month"))
+    return counts.withColumn("share", F.col("num_trips") / all_services)
+
+
 def trips_on_day(spark: SparkSession, data_dir: str, day: str = "2020-03-15") -> DataFrame:
     """Yellow trips whose pickup falls on one UTC calendar day."""
     trips = table(spark, data_dir, "yellow_trips")
@@ -599,6 +628,19 @@ UNION ALL
 SELECT service, NULL, CAST(COUNT(*) AS BIGINT) FROM m GROUP BY 1
 """
 
+SERVICE_MARKET_SHARE_SQL = f"""
+WITH trips AS ({' UNION ALL '.join(
+    f"SELECT '{service}' AS service_type, {pickup} AS pickup, {location} AS location FROM {name}"
+    for service, (name, pickup, location) in PICKUPS.items())}),
+counts AS (
+  SELECT COALESCE(z.Borough, 'Unknown') AS pickup_borough,
+         CAST(date_trunc('month', pickup) AS DATE) AS trip_month, service_type,
+         COUNT(*) AS num_trips
+  FROM trips LEFT JOIN taxi_zones z ON location = z.LocationID GROUP BY 1, 2, 3)
+SELECT *, num_trips / SUM(num_trips) OVER (PARTITION BY pickup_borough, trip_month) AS share
+FROM counts
+"""
+
 UNMATCHED_LOCATIONS_SQL = """
 WITH ids AS (
   SELECT 'yellow' AS service, 'pickup' AS role, PULocationID AS location_id FROM yellow_trips

@@ -67,13 +67,26 @@ FHV_COLUMNS = [
     ("Affiliated_base_number", "string"),
 ]
 
-SERVICE_COLUMNS = {"yellow": YELLOW_COLUMNS, "green": GREEN_COLUMNS, "fhv": FHV_COLUMNS}
+# High-volume for-hire files, in file column order. The shared-ride flag is text.
+FHVHV_COLUMNS = [
+    ("hvfhs_license_num", "string"),
+    ("dispatching_base_num", "string"),
+    ("pickup_datetime", "timestamp"),
+    ("dropoff_datetime", "timestamp"),
+    ("PULocationID", "int"),
+    ("DOLocationID", "int"),
+    ("SR_Flag", "string"),
+]
+
+SERVICE_COLUMNS = {"yellow": YELLOW_COLUMNS, "green": GREEN_COLUMNS, "fhv": FHV_COLUMNS,
+                   "fhvhv": FHVHV_COLUMNS}
 
 # Pickup and drop-off column of each service.
 SERVICE_TIMES = {
     "yellow": ("tpep_pickup_datetime", "tpep_dropoff_datetime"),
     "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
     "fhv": ("pickup_datetime", "dropOff_datetime"),
+    "fhvhv": ("pickup_datetime", "dropoff_datetime"),
 }
 
 # Staging renames shared by both metered services.

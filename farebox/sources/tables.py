@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox import schemas as S
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -21,6 +23,18 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = False) -
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(*paths)
 
 
+def external_parquet_table(spark: SparkSession, name: str, pattern: str,
+                           columns: list[tuple[str, str]]) -> DataFrame:
+    """Replaceable table over the Parquet files that match ``pattern``, left in place.
+
+    The files are listed anew here. A session that has read the table before sees files added
+    later after ``REFRESH TABLE``, without a new declaration.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({S.ddl(columns)}) USING parquet LOCATION '{pattern}'")
+    return spark.table(name)
+
+
 def with_source_file(df: DataFrame, name: str = "filename") -> DataFrame:
     """Tag each row with the base name of the file it was read from, minus ``.gz``."""
     return df.withColumn(name, F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", ""))

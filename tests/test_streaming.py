@@ -166,3 +166,47 @@ def test_publish_a_chosen_set_of_columns(spark, small_dir):
     out = J.publish_trips_topic(spark, small_dir, columns=cols)
     msgs = [json.loads(r.value) for r in out.collect()]
     assert msgs and all(set(m) == set(cols) for m in msgs)
+
+
+def ride(offset, pickup="2020-03-01 10:15:00", location="74", amount="5.50"):
+    value = (f'{{"lpep_pickup_datetime": "{pickup}", "PULocationID": "{location}", '
+             f'"DOLocationID": "75.0", "total_amount": "{amount}"}}')
+    return (offset, dt.datetime(2020, 3, 1), value)
+
+
+def test_redelivered_rides_count_once_across_restarts(spark, small_dir, tmp_path):
+    topic = str(tmp_path / "ride_messages.parquet")
+    schema = "msg_offset bigint, published_at timestamp, value string"
+    spark.read.parquet(f"{small_dir}/taxi_zones.parquet").write.parquet(
+        str(tmp_path / "taxi_zones.parquet"))
+    # Made-up rides, some of them sent again or without a usable amount.
+    spark.createDataFrame([ride(1), ride(2), ride(3, amount="nan"), ride(4, location="300")],
+                          schema).write.parquet(topic)
+    work = str(tmp_path / "work")
+    zone = spark.read.parquet(f"{small_dir}/taxi_zones.parquet").filter(
+        "LocationID = 74").first().Zone
+
+    def run():
+        return {(r.zone, r.hour.hour, r.amount, r.number_records)
+                for r in J.live_zone_revenue(spark, str(tmp_path), work=work).collect()}
+
+    assert run() == {(zone, 10, 5.5, 1), ("Unknown Zone", 10, 5.5, 1)}
+    spark.createDataFrame([ride(5), ride(6, amount="1"), ride(7, pickup="2020-03-01 11:00:00")],
+                          schema).write.mode("append").parquet(topic)
+    expected = {(zone, 10, 6.5, 2), (zone, 11, 5.5, 1), ("Unknown Zone", 10, 5.5, 1)}
+    assert run() == expected
+    assert run() == expected
+
+
+def test_rekeyed_topic_keeps_every_message_and_route_order(spark, small_dir, tmp_path):
+    rows = J.rekey_ride_topic(spark, small_dir, work=str(tmp_path / "work")).collect()
+    sent = spark.read.parquet(f"{small_dir}/ride_messages.parquet").collect()
+    assert sorted((r.msg_offset, r.value) for r in rows) == sorted(
+        (r.msg_offset, r.value) for r in sent)
+    partition_of = {}
+    for r in rows:
+        if r.key is not None:
+            assert partition_of.setdefault(r.key, r.partition) == r.partition
+    assert len({(r.partition, r.position) for r in rows}) == len(rows)
+    assert {r.partition for r in rows} <= set(range(16))
+    assert J.rekey_ride_topic(spark, small_dir, work=str(tmp_path / "work")).count() == len(sent)
