@@ -21,7 +21,7 @@ SERVICES = ("green", "yellow")
 
 
 def load_history(spark: SparkSession, data_dir: str, work: str) -> dict[str, DataFrame]:
-    """Load all monthly files into one raw table per service, kept in ``work``.
+    """Load all monthly files into one raw table per service and pickup month, kept in ``work``.
 
     With the same ``work`` again, only files and fingerprints not loaded before add rows.
     """
@@ -29,15 +29,16 @@ def load_history(spark: SparkSession, data_dir: str, work: str) -> dict[str, Dat
     raw = {}
     for service in SERVICES:
         name = re.sub(r"\W", "_", f"raw_{service}_{work.rsplit('/', 1)[-1]}")
-        ensure_table(spark, name, LD.raw_layout(service, False, True), f"{work}/{name}",
-                     ["pickup_date"], LD.RAW_COMMENTS)
+        layout = LD.raw_layout(service, False, True) + [("pickup_month", "date")]
+        ensure_table(spark, name, layout, f"{work}/{name}", ["pickup_month"], LD.RAW_COMMENTS)
         if path_exists(spark, f"{work}/{name}"):
-            # The catalog may be new while the folder holds the days of earlier runs.
+            # The catalog may be new while the folder holds the months of earlier runs.
             spark.catalog.recoverPartitions(name)
         files = (F.col("file_name").startswith(f"{service}_tripdata_")
                  & F.col("file_name").rlike(L.FILE_NAME_PATTERN))
         LD.load_files(spark, lines, files, service, name, work, ids_as_text=False,
-                      fields=LD.WAREHOUSE_FINGERPRINT_FIELDS[service], binary=True)
+                      fields=LD.WAREHOUSE_FINGERPRINT_FIELDS[service], binary=True,
+                      partition_by="pickup_month")
         raw[service] = spark.table(name)
     return raw
 
