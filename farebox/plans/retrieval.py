@@ -3,10 +3,10 @@
 ``embed_documents`` rebuilds a vector table from a text corpus with a caller-supplied
 encoder (run on Arrow batches) or, by default, a JVM-side hashed bag of words.
 ``retrieve_context`` scores every usable candidate against each question by cosine
-similarity and keeps the best three per question. The question set is checked to be
-small and travels inside the plan as a constant, so candidates are scanned once per
-chunk of questions without any join; the per-question top three is planned with a
-map-side group limit, so each task ships at most three rows per question.
+similarity and keeps the best three per question. Questions are stored first, so Spark
+knows their size: it broadcasts a small set, and the candidates are scanned once without a
+shuffle. The per-question top three is planned with a map-side group limit, so each task
+ships at most three rows per question.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import union_all
 from farebox.plans.common import run_dir, table
 
 DEFAULT_DIMENSIONS = 256
-MAX_QUESTIONS_PER_PASS = 256
 
 
 def hashed_bag_of_words(docs: DataFrame, text: str, dimensions: int = DEFAULT_DIMENSIONS
@@ -86,46 +84,26 @@ def usable_vectors(vectors: DataFrame, id_col: str, vec_col: str,
     return out.filter(F.col("norm") > 0)
 
 
-def _score_chunk(candidates: DataFrame, questions: list, k: int) -> DataFrame:
-    qs = F.array(*[F.struct(F.lit(qid).cast("bigint").alias("qid"),
-                            F.array(*[F.lit(float(x)) for x in vec]).alias("qv"),
-                            F.lit(float(norm)).alias("qn"))
-                   for qid, vec, norm in questions])
-    scored = candidates.select("vec_id", F.explode(F.transform(qs, lambda q: F.struct(
-        q["qid"].alias("question_id"),
-        F.when(F.size("v") == F.size(q["qv"]),
-               _dot(F.col("v"), q["qv"]) / (F.col("norm") * q["qn"])).alias("score")
-    ))).alias("s")).select(F.col("s.question_id").alias("question_id"),
-                           F.col("vec_id").alias("doc_id"), F.col("s.score").alias("score"))
-    scored = scored.filter(F.col("score").isNotNull())
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("question_id", "rank", "doc_id", "score")
-
-
 def retrieve(vectors: DataFrame, is_question: Column, k: int = 3, id_col: str = "vec_id",
              vec_col: str = "embedding") -> DataFrame:
     """Top ``k`` candidates by cosine similarity for each usable question vector.
 
     Ties go to the smaller id; candidates must have the question's length.
     """
-    tagged = vectors.withColumn("_question", is_question)
-    usable = usable_vectors(tagged, id_col, vec_col, keep=("_question",))
-    candidates = usable.filter(~F.col("_question")).drop("_question")
-    question_rows = usable.filter(F.col("_question")).orderBy("vec_id")
-    parts, chunk = [], []
-    for row in question_rows.toLocalIterator():
-        chunk.append((row.vec_id, row.v, row.norm))
-        if len(chunk) == MAX_QUESTIONS_PER_PASS:
-            parts.append(_score_chunk(candidates, chunk, k))
-            chunk = []
-    if chunk:
-        parts.append(_score_chunk(candidates, chunk, k))
-    if not parts:
-        spark = vectors.sparkSession
-        return spark.createDataFrame([], "question_id bigint, rank int, doc_id bigint, "
-                                     "score double")
-    return union_all(parts)
+    spark = vectors.sparkSession
+    usable = usable_vectors(vectors.withColumn("_question", is_question), id_col, vec_col,
+                            keep=("_question",)).withColumn("length", F.size("v"))
+    folder = run_dir(spark, "retrieve_questions")
+    (usable.filter("_question").select("length", F.col("vec_id").alias("question_id"),
+                                       F.col("v").alias("question"),
+                                       F.col("norm").alias("question_norm"))
+     .write.parquet(folder))
+    score = _dot(F.col("v"), F.col("question")) / (F.col("norm") * F.col("question_norm"))
+    scored = (usable.filter("not _question").join(spark.read.parquet(folder), "length")
+              .select("question_id", F.col("vec_id").alias("doc_id"), score.alias("score")))
+    best = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "doc_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("question_id", "rank", "doc_id", "score"))
 
 
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = 3,

@@ -65,21 +65,29 @@ def tip_features(trips: DataFrame) -> DataFrame:
                         F.col("tip_amount").cast("double").alias("tip_amount"))
 
 
-def tip_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow trips with their codes indexed against the fixed vocabularies.
+def read_vocabularies(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The vocabularies of an existing model: a text file per code, named as its column, with one
+    value a line in index order."""
+    return {c: spark.read.text(f"{folder}/{c}", wholetext=True).first()[0].split() for c in CODES}
 
-    Unknown codes (and missing ones) get index 260, 261 or 5: one past the end.
+
+def tip_feature_encoding(spark: SparkSession, data_dir: str,
+                         vocabularies: dict[str, list[str]] = TIP_VOCABULARIES) -> DataFrame:
+    """Yellow trips with their codes indexed against fixed vocabularies.
+
+    Unknown codes (and missing ones) get the index one past the end: 260, 261 and 5 by default.
+    To score with a model trained elsewhere, pass its vocabularies (see ``read_vocabularies``).
     """
     features = tip_features(table(spark, data_dir, "yellow_trips"))
-    return index_with(features, vocabulary_indexers(TIP_VOCABULARIES))
+    return index_with(features, vocabulary_indexers(vocabularies))
 
 
-def tip_pipeline() -> Pipeline:
+def tip_pipeline(vocabularies: dict[str, list[str]]) -> Pipeline:
     indexed = [f"{c}_index" for c in CODES]
     plain = [f"{c}_n" for c in indexed]
     vectors = [f"{c}_vec" for c in CODES]
     return Pipeline(stages=[
-        *vocabulary_indexers(TIP_VOCABULARIES),
+        *vocabulary_indexers(vocabularies),
         plain_indices(indexed),
         OneHotEncoder(inputCols=plain, outputCols=vectors, dropLast=False,
                       handleInvalid="keep"),
@@ -98,7 +106,8 @@ def usable_tip_rows(yellow: DataFrame) -> DataFrame:
     return rows
 
 
-def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_model(spark: SparkSession, data_dir: str,
+              vocabularies: dict[str, list[str]] = TIP_VOCABULARIES) -> DataFrame:
     """Fit on 2019 trips, save the model with its vocabularies, score 2020 trips.
 
     Returns the training and test row counts, the test mean absolute error and
@@ -111,7 +120,7 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test = tip_features(usable.filter(in_period(pickup, "2020-01-01 00:00:00",
                                                 "2021-01-01 00:00:00")))
     path = f"{run_dir(spark, 'tip_model')}/model"
-    tip_pipeline().fit(train).write().overwrite().save(path)
+    tip_pipeline(vocabularies).fit(train).write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(test)
     mean_tip = train.agg(F.avg("tip_amount")).first()[0]
     mean = F.lit(mean_tip if mean_tip is not None else 0.0)

@@ -39,6 +39,16 @@ def test_vocabularies_have_the_expected_sizes_and_keep_unknowns(spark):
     assert (out[1].PULocationID_index, out[1].payment_type_index) == (0.0, 0.0)
 
 
+def test_vocabularies_of_an_existing_model_set_the_indices(spark, small_dir, tmp_path):
+    for name, values in {"PULocationID": "132\n7\n", "DOLocationID": "264\n",
+                         "payment_type": "2\n1\n"}.items():
+        (tmp_path / name).write_text(values)
+    out = SC.tip_feature_encoding(spark, small_dir, SC.read_vocabularies(spark, str(tmp_path)))
+    got = {(r.PULocationID, r.PULocationID_index) for r in out.collect()}
+    assert {(c, i) for c, i in got if c in ("132", "7")} == {("132", 0.0), ("7", 1.0)}
+    assert {i for c, i in got if c not in ("132", "7")} == {2.0}
+
+
 def test_tip_model_beats_the_mean_on_held_out_trips(spark, medium_dir):
     row = SC.tip_model(spark, medium_dir).first()
     assert row.n_train > 0 and row.n_test > 0

@@ -77,6 +77,18 @@ def test_watermark_spans_chunks_of_offsets(spark, tmp_path):
                    for i in range(60)}
 
 
+def test_window_counts_quarantine_unusable_hits_once(spark, small_dir, tmp_path):
+    work = str(tmp_path / "work")
+    for _ in range(2):
+        J.hit_window_counts(spark, small_dir, work=work)
+    messages = D.decode_hits(spark.read.parquet(f"{small_dir}/hit_messages.parquet"))
+    unusable = messages.where("not counts").select("msg_offset", "value")
+    assert unusable.count() > 0
+    kept = spark.read.parquet(f"{work}/messages")
+    assert _rows(kept.where("counts = 'false'").select("msg_offset", "value")) == _rows(unusable)
+    assert kept.where("counts = 'true'").count() == messages.where("counts").count()
+
+
 @pytest.mark.parametrize("job", [J.stream_hits_copy, J.hit_window_counts])
 def test_stopped_job_resumes_in_its_work_folder(spark, tmp_path, job):
     data, work = str(tmp_path / "data"), str(tmp_path / "work")
