@@ -26,8 +26,8 @@ gbp dollar dollars euro euros cent cents percent mph kph""".split())
 NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*%?")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Low bits of a word's code; the rest is a hash of the word or of its slot type.
-CAPITAL, ENDS_SENTENCE, SLOT, FLAGS = 1, 2, 4, 7
-TEMPLATE = np.uint64((1 << 64) - 1 - CAPITAL - ENDS_SENTENCE)
+CAPITAL, ENDS_SENTENCE, SLOT, ALL_CAPITALS, FLAGS = 1, 2, 4, 8, 15
+TEMPLATE = np.uint64((1 << 64) - 1 - CAPITAL - ENDS_SENTENCE - ALL_CAPITALS)
 FILTER_BITS, PART_BITS = 1 << 22, 1 << 15
 
 
@@ -51,7 +51,8 @@ class WordCodes(dict):
         elif core.lower() in UNITS:
             code = _hash("<unit>") | SLOT
         else:
-            code = _hash(core.lower()) | CAPITAL * core[:1].isupper() if core else 0
+            code = (_hash(core.lower()) | CAPITAL * core[:1].isupper()
+                    | ALL_CAPITALS * core.isupper()) if core else 0
         self[word] = code = code | ends if core else 0
         return code
 
@@ -62,8 +63,9 @@ CODES = WordCodes()
 def template(text: str, within: bool = False) -> tuple[list[str], np.ndarray]:
     """The words of a text and the template code of each.
 
-    A capitalised word is a name unless it starts a sentence. ``within`` tells that the text may
-    follow on other words, so that its first word is judged as one inside a sentence.
+    A capitalised word is a name unless it starts a sentence or stands in a passage that is all in
+    capitals. ``within`` tells that the text may follow on other words, so that its first word is
+    judged as one inside a sentence.
     """
     words = text.split()
     codes = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
@@ -73,7 +75,8 @@ def template(text: str, within: bool = False) -> tuple[list[str], np.ndarray]:
     starts = np.ones(len(codes), bool)
     starts[1:] = (codes[:-1] & ENDS_SENTENCE) != 0
     starts[:1] = not within
-    names = ((codes & CAPITAL) != 0) & ~starts
+    loud = np.concatenate(([False], (codes & ALL_CAPITALS) != 0, [False]))
+    names = ((codes & CAPITAL) != 0) & ~starts & ~(loud[1:-1] & (loud[:-2] | loud[2:]))
     return words, np.where(names, np.uint64(NAME), codes & TEMPLATE)
 
 
@@ -99,15 +102,21 @@ WINDOW = "place int, window long, slots array<string>"
 
 
 def item_windows(benchmark: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
-    """Every template window of every item, with both readings of the item's first word."""
+    """Every template window of every item, with both readings of the item's first word.
+
+    A third reading takes names as words, as in documents that are all in small or capital letters.
+    """
     def rows(batch):
         out = set()
         for item, text in zip(batch["item_id"], batch["text"]):
-            for within in (False, True):
-                words, codes = template(text or "", within)
-                found = windows(codes, size).view(np.int64)
-                out |= {(item, i, int(found[i]), tuple(_slots(words, codes, i, size)))
-                        for i in np.flatnonzero(found)}
+            text = text or ""
+            readings = [template(text), template(text, True), template(text.lower())]
+            found = np.array([windows(codes, size).view(np.int64) for _, codes in readings])
+            # Windows that are mostly slots count in no reading.
+            counted = found[:2].any(axis=0)
+            out |= {(item, i, int(hashed[i]), tuple(_slots(*reading, i, size)))
+                    for reading, hashed in zip(readings, found)
+                    for i in np.flatnonzero(counted & (hashed != 0))}
         return dict(zip(("item_id", "place", "window", "slots"), zip(*out) if out else [()] * 4))
 
     return map_rows(benchmark.select(F.col(item_col).cast("long").alias("item_id"),

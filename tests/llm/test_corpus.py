@@ -37,6 +37,11 @@ def test_items_are_found_with_other_values(spark, documents):
     assert found[1, 1] == 0 and found[2, 1] > 0
 
 
+def test_items_in_capitals_or_small_letters_are_found(spark, documents):
+    docs = documents([(1, (PROSE + ITEM).upper()), (2, PROSE + ITEM.lower()), (3, PROSE.upper())])
+    assert leaks(spark, docs, [(1, ITEM)]) == {(1, 1): 0, (2, 1): 0}
+
+
 def test_no_documents_or_no_items(spark, documents):
     assert leaks(spark, spark.createDataFrame([], DOCS), [(1, ITEM)]) == {}
     assert leaks(spark, documents([(1, ITEM)]), []) == {}
