@@ -149,8 +149,9 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
         leads = new_key | np.concatenate(([True], content[1:] != content[:-1]))
         group = np.cumsum(new_key) - 1
         mark = key ^ (content << 32)
+        repeats = ids[leads][np.cumsum(leads) - 1] < ids
         unsure = leads & (np.bincount(group, leads) > 1)[group]
-        return ([(doc, marks.tobytes(), None) for doc, marks in by_document(ids[~leads], mark[~leads])]
+        return ([(doc, marks.tobytes(), None) for doc, marks in by_document(ids[repeats], mark[repeats])]
                 + [(doc, None, marks.tobytes())
                    for doc, marks in by_document(ids[unsure], mark[unsure])])
 

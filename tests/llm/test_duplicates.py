@@ -175,6 +175,14 @@ def test_repeated_passages(documents, corpus, partitions):
     assert sum(r.n_removed > 0 for r in out) > 40
 
 
+def test_rows_that_repeat_an_id_keep_a_shared_passage(spark):
+    passage = prose(random.Random(8), 20)
+    texts = [f"{word} {passage} {word}" for word in WORDS[:8]]
+    docs = spark.createDataFrame([(5, t) for t in texts], "doc_id long, text string").repartition(8)
+    out = substring_dedup.without_repeats(docs).collect()
+    assert sorted(bytes(r.kept).decode() for r in out) == sorted(texts)
+
+
 OPERATORS = {
     "near": simhash.near_duplicates, "exact": exact_dedup.identical_texts,
     "lines": lambda d: line_dedup.without_lines(d, line_dedup.dropped_lines(d)),
