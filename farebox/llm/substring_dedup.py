@@ -7,6 +7,10 @@ moved to the task that owns their smallest hash. There their suffixes are groupe
 suffix-array construction by bucket-pointer refinement: the first bytes give the initial buckets,
 and sorting on the bucket numbers found at later offsets refines them, each time with buckets that
 are twice as deep, until suffixes in one bucket agree in ``length`` bytes.
+
+A passage that many documents have in different surroundings gives each of them such an edge under
+one smallest hash. These common hashes are split: their windows are compared one by one, each in the
+task that owns the window.
 """
 
 from __future__ import annotations
@@ -28,8 +32,11 @@ GRAM = 20
 WINDOWS_AT_ONCE = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STRETCH = "key long, doc_id long, text_hash long, first long, windows long, bytes binary"
+MARKS = ("repeats", "unsure", "common")
 SPAN = "doc_id long, text_hash long, first long, end long"
 STRETCHES_AT_ONCE = 20_000
+#: Keys with more differing stretches than this are compared window by window.
+COMMON = 100
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -100,7 +107,9 @@ def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     A stretch that repeats one of an earlier document in the same batch is settled at once: its
     mark is in a row that has a ``doc_id``. For each stretch one document asks the other batches,
-    so a common one has few entries wherever it is compared.
+    so a common one has few entries wherever it is compared. Of a key with more than ``COMMON``
+    stretches in the batch just enough ask to show that it is common; the marks of all of them are
+    the ``contents`` of rows that have a ``doc_id``.
     """
     def rows(batch):
         found = [stretches(t, length) for t in batch["text"]]
@@ -113,6 +122,13 @@ def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         out = [(doc % buckets, doc, marks.tobytes(), None, None) for doc, marks in
                by_document(ids[settled], key[settled] ^ (content[settled] << 32))]
         key, content, ids = key[first], content[first], ids[first]
+        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        sizes = np.diff(starts, append=len(key))
+        common = np.repeat(sizes > COMMON, sizes)
+        out += [(doc % buckets, doc, None, marks.tobytes(), None) for doc, marks in
+                by_document(ids[common], key[common] ^ (content[common] << 32))]
+        asks = np.arange(len(key)) - np.repeat(starts, sizes) <= COMMON
+        key, content, ids = key[asks], content[asks], ids[asks]
         bucket = (key.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
         out += [(int(bucket[a]), None, key[a:b].tobytes(), content[a:b].astype("<u4").tobytes(),
@@ -131,11 +147,12 @@ def by_document(ids: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> DataFrame:
-    """``(doc_id, repeats, unsure)``: marks of each document's stretches that occur elsewhere.
+    """``(doc_id, repeats, unsure, common)``: marks of each document's stretches that occur elsewhere.
 
     Those in ``repeats`` are in a document with a smaller id as a whole. Those in ``unsure`` share
-    their key with other stretches only. ``bucket_bytes`` is how much text has its stretches
-    compared together; both columns are lists of packed arrays.
+    their key with other stretches only, and those in ``common`` with more than ``COMMON`` others.
+    ``bucket_bytes`` is how much text has its stretches compared together; the columns are lists
+    of packed arrays.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
 
@@ -150,36 +167,65 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
         group = np.cumsum(new_key) - 1
         mark = key ^ (content << 32)
         repeats = ids[leads][np.cumsum(leads) - 1] < ids
-        unsure = leads & (np.bincount(group, leads) > 1)[group]
-        return ([(doc, marks.tobytes(), None) for doc, marks in by_document(ids[repeats], mark[repeats])]
-                + [(doc, None, marks.tobytes())
-                   for doc, marks in by_document(ids[unsure], mark[unsure])])
+        variants = np.bincount(group, leads)[group]
+        unsure, common = leads & (variants > 1) & (variants <= COMMON), leads & (variants > COMMON)
+        return [(doc, *(marks.tobytes() if i == column else None for i in range(3)))
+                for column, chosen in enumerate((repeats, unsure, common))
+                for doc, marks in by_document(ids[chosen], mark[chosen])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for _, bucket in groupby(rows, key=lambda row: row[0]):
             bucket = list(bucket)
-            out = [(row[1], row[2], None) for row in bucket if row[1] is not None]
+            out = [(row[1], row[2], None, row[3]) for row in bucket if row[1] is not None]
             if len(out) < len(bucket):
                 out += compared([row for row in bucket if row[1] is None])
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))],
-                    names=["doc_id", "repeats", "unsure"])
+                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), *[pa.binary()] * 3))],
+                    names=["doc_id", *MARKS])
 
     return (packed_stretches(docs, length, max(1, size // bucket_bytes))
             .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(run, "doc_id long, repeats binary, unsure binary").groupBy("doc_id")
-            .agg(F.collect_list("repeats").alias("repeats"), F.collect_list("unsure").alias("unsure")))
+            .mapInArrow(run, "doc_id long, repeats binary, unsure binary, common binary")
+            .groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in MARKS)))
+
+
+def distinct_windows(text: bytes, first: int, windows: int, length: int
+                     ) -> Iterator[tuple[bytes, int, int]]:
+    """``(window, first, windows)`` for the windows of a stretch.
+
+    Places of the same window that overlap or touch are one run, as they cover all bytes between.
+    """
+    runs: dict[bytes, tuple[int, int]] = {}
+    for at in range(first, first + windows):
+        window = text[at:at + length]
+        start, last = runs.get(window, (at, at))
+        if at - last > length:
+            yield window, start, last - start + 1
+            start = at
+        runs[window] = start, at
+    for window, (start, last) in runs.items():
+        yield window, start, last - start + 1
 
 
 def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes of the stretches in ``unsure``, and without bytes the spans of ``repeats``."""
+    """The bytes of the stretches in ``unsure``, and without bytes the spans of ``repeats``.
+
+    Stretches in ``common`` come as single windows, each with a key of its own. For each window only
+    the smallest document of a batch asks the others; larger ones have it as a span without bytes.
+    """
     def rows(batch):
-        out = []
-        for doc, text, repeats, unsure in zip(*batch.values()):
+        out, single, least = [], [], {}
+        for doc, text, repeats, unsure, common in zip(*batch.values()):
             found, text_hash = stretches(text, length), xxhash.xxh32_intdigest(text)
-            repeats, unsure = (np.frombuffer(b"".join(m), np.int64) for m in (repeats, unsure))
+            repeats, unsure, common = (np.frombuffer(b"".join(m), np.int64)
+                                       for m in (repeats, unsure, common))
+            for i in np.flatnonzero(np.isin(found.mark, common)) if len(common) else ():
+                for window, first, windows in distinct_windows(
+                        text, int(found.first[i]), int(found.windows[i]), length):
+                    single.append((doc, text_hash, first, windows, window))
+                    least[window] = min(doc, least.get(window, doc))
             gone = np.flatnonzero(np.isin(found.mark, repeats))
             for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1) if len(gone) else ():
                 first, last = int(found.first[run[0]]), int(run[-1])
@@ -189,10 +235,14 @@ def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
                 first, windows = int(found.first[i]), int(found.windows[i])
                 out.append((int(found.key[i]), doc, text_hash, first, windows,
                             text[first:first + windows + length - 1]))
+        for doc, text_hash, first, windows, window in single:
+            key = int.from_bytes(xxhash.xxh64_digest(window), "little", signed=True)
+            out.append((key ^ doc, doc, text_hash, first, windows, None) if least[window] < doc
+                       else (key, doc, text_hash, first, windows, window))
         return dict(zip(("key", "doc_id", "text_hash", "first", "windows", "bytes"),
                         zip(*out) if out else [()] * 6))
 
-    return map_rows(docs.select("doc_id", "text", "repeats", "unsure"), rows, STRETCH)
+    return map_rows(docs.select("doc_id", "text", *MARKS), rows, STRETCH)
 
 
 def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
@@ -246,7 +296,8 @@ def repeated_spans(parts: DataFrame, length: int) -> DataFrame:
         open_rows = [r for r in rows if r[5] is not None]
         out = [(r[1], r[2], r[3], r[3] + r[4] + length - 1) for r in rows if r[5] is None]
         marks = earlier_windows(*([r[i] for r in open_rows] for i in (0, 1, 5)), length)
-        for (_, doc, text_hash, first, _, _), mark in zip(open_rows, marks):
+        for (_, doc, text_hash, first, windows, _), mark in zip(open_rows, marks):
+            mark = mark.repeat(windows // len(mark))  # a single window stands for its whole run
             edges = np.flatnonzero(np.diff(np.concatenate(([0], mark.view(np.int8), [0]))))
             out += [(doc, text_hash, first + int(a), first + int(b) + length - 1)
                     for a, b in zip(edges[::2], edges[1::2])]

@@ -175,6 +175,26 @@ def test_repeated_passages(documents, corpus, partitions):
     assert sum(r.n_removed > 0 for r in out) > 40
 
 
+def test_common_passage_in_different_surroundings(documents):
+    rng = random.Random(4)
+    passage = prose(rng, 25)
+    corpus = [(i, f"{rng.getrandbits(300):x} {passage} {rng.getrandbits(300):x}{'=-' * (i % 150)}")
+              for i in range(450)]
+    docs = documents(corpus)
+    out = substring_dedup.without_repeats(docs).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out
+            } == slow_passages(corpus)
+    texts = docs.select("doc_id", F.encode("text", "utf-8").alias("text"))
+    parts = substring_dedup.marked_stretches(
+        texts.join(substring_dedup.shared_marks(texts, 50), "doc_id"), 50)
+    largest = parts.where("bytes is not null").groupBy("key").count().agg(F.max("count")).first()[0]
+    assert largest <= substring_dedup.COMMON
+    asked = [len(r["keys"]) // 8 for r in substring_dedup.packed_stretches(
+        texts.coalesce(1), 50, 1).where("doc_id is null").collect()]
+    found = [substring_dedup.stretches(t.encode(), 50).mark for _, t in corpus]
+    assert sum(asked) < len({m for marks in found for m in marks.tolist()})
+
+
 def test_rows_that_repeat_an_id_keep_a_shared_passage(spark):
     passage = prose(random.Random(8), 20)
     texts = [f"{word} {passage} {word}" for word in WORDS[:8]]
