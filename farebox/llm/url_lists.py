@@ -37,11 +37,15 @@ def active_intervals(changes: DataFrame) -> DataFrame:
 
     A change holds until the next one of the same entry and category, the last one for good
     (null ``active_to``). Of changes at the same time, one that activates wins. Rows lacking an
-    entry, time or state are left out; a null category is a category of its own.
+    entry, time or state are left out; a null category is a category of its own. Hosts are the same
+    in any case, but paths are not.
     """
+    entry = F.rtrim(F.trim("entry"), F.lit("./"))
+    host = F.substring_index(entry, "/", 1)
+    entry = F.concat(F.lower(host), F.substr(entry, F.length(host) + 1))
     # Repeated rows are combined first, so an entry has one row per time at which it changed.
     once = (changes.where("entry is not null and changed_at is not null and active is not null")
-            .groupBy(F.rtrim(F.lower(F.trim("entry")), F.lit("./")).alias("entry"), "category",
+            .groupBy(entry.alias("entry"), "category",
                      F.col("changed_at").cast("timestamp").alias("active_from"))
             .agg(F.max("active").alias("active")))
     in_time = Window.partitionBy("entry", "category").orderBy("active_from")
