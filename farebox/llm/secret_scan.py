@@ -2,7 +2,7 @@
 
 Candidate strings are scanned with a window that slides over them. For each class of characters
 the Shannon entropy of the window is kept up to date from the counts of the character that enters
-and the one that leaves. Strings on the allow list are passed over.
+and the one that leaves. What is on the allow list is passed over, but not what stands beside it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Character classes, and the bits per character from which a window of one looks random.
 CLASSES = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.0), (CANDIDATE, 3.9))
+SEPARATORS = "=/_-"
 #: Strings that look random but are no secrets: identifiers, alphabets, paths and placeholders.
 ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", r"(?i)abcdefgh|12345678|qwertyui",
            r"(?i)example|sample|dummy|placeholder|changeme|your[_-]", r"^[A-Za-z/_+=-]*$", r"^\d+$",
@@ -53,6 +54,31 @@ def random_runs(text: str, threshold: float) -> list[tuple[int, int]]:
     return runs
 
 
+def open_parts(text: str, allowed: tuple[str, ...]) -> list[tuple[int, str]]:
+    """``(start, part)`` of what remains of a string without what ``allowed`` matches.
+
+    A match takes the whole of the parts between separators that it touches.
+    """
+    parts = [(0, text)]
+    for pattern in allowed:
+        rest = []
+        for start, part in parts:
+            at = 0
+            for match in re.finditer(pattern, part):
+                if match.end() <= at:
+                    continue
+                first = max(match.start(), at)
+                while first > at and part[first - 1] not in SEPARATORS:
+                    first -= 1
+                rest.append((start + at, part[at:first]))
+                at = match.end()
+                while at < len(part) and part[at] not in SEPARATORS:
+                    at += 1
+            rest.append((start + at, part[at:]))
+        parts = [(start, part) for start, part in rest if len(part) >= WINDOW]
+    return parts
+
+
 def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``.
 
@@ -63,17 +89,20 @@ def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[st
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known, added = list(spans), set()
     for candidate in CANDIDATE.finditer(text):
-        if any(re.search(p, candidate[0]) for p in allowed):
-            continue
         for characters, threshold in CLASSES:
-            for part in characters.finditer(text, *candidate.span()):
-                added |= {(part.start() + a, part.start() + b)
-                          for a, b in random_runs(part[0], threshold)}
-    last = -1
-    for start, end in sorted(added, key=lambda s: (s[0], -s[1])):
-        if start >= last and all(end <= a or start >= b for _, a, b in known):
-            spans.append(("entropy", start, end))
-            last = end
+            for string in characters.finditer(text, *candidate.span()):
+                for at, part in open_parts(string[0], allowed):
+                    at += string.start()
+                    added |= {(at + a, at + b) for a, b in random_runs(part, threshold)}
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(added):
+        if any(end > a and start < b for _, a, b in known):
+            continue
+        if found and start < found[-1][1]:  # classes overlap
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    spans += [("entropy", *s) for s in found]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
