@@ -22,8 +22,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Character classes, and the bits per character from which a window of one looks random.
-CLASSES = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.0), (CANDIDATE, 3.9))
+#: Character classes, and the bits per character from which a window of one looks random. About 95%
+#: of the random windows of hexadecimal digits, of base32, and of digits with letters of one case
+#: have as many.
+CLASSES = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.0),
+           (re.compile(r"[a-z2-7]{20,}|[A-Z2-7]{20,}"), 3.48),
+           (re.compile(r"[a-z0-9]{20,}|[A-Z0-9]{20,}"), 3.54), (CANDIDATE, 3.9))
 SEPARATORS = "=/_-"
 #: Strings that look random but are no secrets: identifiers, alphabets, paths and placeholders.
 ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", r"(?i)abcdefgh|12345678|qwertyui",
