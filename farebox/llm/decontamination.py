@@ -60,38 +60,71 @@ class WordCodes(dict):
 CODES = WordCodes()
 
 
-def template(text: str, within: bool = False) -> tuple[list[str], np.ndarray]:
-    """The words of a text and the template code of each.
+class LiteralCodes(dict):
+    """Code of each word as written but for its case and the marks around it."""
 
-    A capitalised word is a name unless it starts a sentence or stands in a passage that is all in
-    capitals. ``within`` tells that the text may follow on other words, so that its first word is
-    judged as one inside a sentence.
-    """
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = code = _hash(EDGES.sub("", word).lower())
+        return code
+
+
+LITERALS = LiteralCodes()
+
+
+def word_codes(text: str) -> tuple[list[str], np.ndarray]:
+    """The words of a text, without mere marks, and the code of each."""
     words = text.split()
     codes = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
     if not codes.all():
         words = [w for w, c in zip(words, codes) if c]
         codes = codes[codes != 0]
-    starts = np.ones(len(codes), bool)
-    starts[1:] = (codes[:-1] & ENDS_SENTENCE) != 0
-    starts[:1] = not within
+    return words, codes
+
+
+def sentence_starts(codes: np.ndarray) -> np.ndarray:
+    """Which words start a sentence."""
+    return np.concatenate(([True], (codes[:-1] & ENDS_SENTENCE) != 0))[:len(codes)]
+
+
+def template(codes: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """The template code of each word.
+
+    A capitalised word is a name unless it is one of ``plain`` or stands in a passage that is all in
+    capitals.
+    """
     loud = np.concatenate(([False], (codes & ALL_CAPITALS) != 0, [False]))
-    names = ((codes & CAPITAL) != 0) & ~starts & ~(loud[1:-1] & (loud[:-2] | loud[2:]))
-    return words, np.where(names, np.uint64(NAME), codes & TEMPLATE)
+    names = ((codes & CAPITAL) != 0) & ~plain & ~(loud[1:-1] & (loud[:-2] | loud[2:]))
+    return np.where(names, np.uint64(NAME), codes & TEMPLATE)
 
 
-def windows(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` template words; 0 for runs that are mostly slots."""
+def _mixed(codes: np.ndarray, size: int) -> np.ndarray:
     count = len(codes) - size + 1
-    if count < 1:
-        return np.zeros(0, np.uint64)
-    mixed, slots = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+    mixed = np.zeros(count, np.uint64)
     for i in range(size):
-        part = codes[i:i + count]
-        mixed = (mixed ^ part) * WINDOW_SEED
+        mixed = (mixed ^ codes[i:i + count]) * WINDOW_SEED
         mixed ^= mixed >> np.uint64(29)
-        slots += (part & np.uint64(SLOT)) != 0
-    return np.where(slots * 2 > size, np.uint64(0), mixed)
+    return mixed
+
+
+def windows(words: list[str], codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of ``size`` template words, and which runs are mostly slots.
+
+    Those say little as templates, so their hash is that of the words as written.
+    """
+    if len(codes) < size:
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
+    slot = (codes & np.uint64(SLOT)) != 0
+    total = np.concatenate(([0], np.cumsum(slot)))
+    literal = (total[size:] - total[:-size]) * 2 > size
+    hashed = _mixed(codes, size)
+    if literal.any():
+        written = codes.copy()
+        places = np.flatnonzero(slot)
+        written[places] = np.fromiter((LITERALS[words[i]] for i in places), np.uint64, len(places))
+        hashed = np.where(literal, _mixed(written, size), hashed)
+    return hashed, literal
 
 
 def _slots(words: list[str], codes: np.ndarray, at: int, size: int) -> list[str]:
@@ -102,26 +135,32 @@ WINDOW = "place int, window long, slots array<string>"
 
 
 def item_windows(benchmark: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
-    """Every template window of every item, with both readings of the item's first word.
+    """Every window of every item; ``literal`` tells which places have mostly slots.
 
-    A third reading takes names as words, as in documents that are all in small or capital letters.
+    Capitalised words that start a sentence are read as words and as names, the item's first word
+    also on its own. A last reading takes all names as words, as in documents that are all in small
+    or capital letters.
     """
     def rows(batch):
         out = set()
         for item, text in zip(batch["item_id"], batch["text"]):
-            text = text or ""
-            readings = [template(text), template(text, True), template(text.lower())]
-            found = np.array([windows(codes, size).view(np.int64) for _, codes in readings])
-            # Windows that are mostly slots count in no reading.
-            counted = found[:2].any(axis=0)
-            out |= {(item, i, int(hashed[i]), tuple(_slots(*reading, i, size)))
-                    for reading, hashed in zip(readings, found)
-                    for i in np.flatnonzero(counted & (hashed != 0))}
-        return dict(zip(("item_id", "place", "window", "slots"), zip(*out) if out else [()] * 4))
+            words, codes = word_codes(text or "")
+            starts = sentence_starts(codes)
+            within = starts & (np.arange(len(codes)) > 0)
+            readings = [template(codes, plain) for plain in (
+                starts, within, np.zeros(len(codes), bool), np.ones(len(codes), bool))]
+            found = [windows(words, reading, size) for reading in readings]
+            mostly_slots = found[0][1] & found[1][1]
+            out |= {(item, i, int(key), () if literal else tuple(_slots(words, reading, i, size)),
+                     bool(mostly_slots[i]))
+                    for reading, (hashed, literals) in zip(readings, found)
+                    for i, (key, literal) in enumerate(zip(hashed.view(np.int64), literals))}
+        return dict(zip(("item_id", "place", "window", "slots", "literal"),
+                        zip(*out) if out else [()] * 5))
 
     return map_rows(benchmark.select(F.col(item_col).cast("long").alias("item_id"),
                                      F.col(text_col).alias("text")),
-                    rows, f"item_id long, {WINDOW}")
+                    rows, f"item_id long, {WINDOW}, literal boolean")
 
 
 def window_filter(items: DataFrame) -> np.ndarray:
@@ -137,20 +176,34 @@ def window_filter(items: DataFrame) -> np.ndarray:
 
 def document_windows(docs: DataFrame, id_col: str, text_col: str, size: int,
                      wanted: np.ndarray) -> DataFrame:
-    """The documents' template windows that the filter ``wanted`` lets through."""
+    """The documents' windows that the filter ``wanted`` lets through.
+
+    Capitalised words that start a sentence are words in reading 0 and names in reading 1; windows
+    without any are in both ``readings``.
+    """
     def rows(batch):
         out = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
-            words, codes = template(text or "")
-            found = windows(codes, size)
-            slot = (found % np.uint64(FILTER_BITS)).astype(np.int64)
-            hits = (wanted[slot >> 3] >> (slot & 7) & 1).astype(bool) & (found != 0)
-            out += [(doc, i, int(found[i].view(np.int64)), _slots(words, codes, i, size))
-                    for i in np.flatnonzero(hits)]
-        return dict(zip(("doc_id", "place", "window", "slots"), zip(*out) if out else [()] * 4))
+            words, codes = word_codes(text or "")
+            plain = template(codes, sentence_starts(codes))
+            named = template(codes, np.zeros(len(codes), bool))
+            differs = np.concatenate(([0], np.cumsum(plain != named)))
+            differs = differs[size:] != differs[:-size]
+            for reading, coded in enumerate((plain, named)):
+                found, literal = windows(words, coded, size)
+                slot = (found % np.uint64(FILTER_BITS)).astype(np.int64)
+                hits = (wanted[slot >> 3] >> (slot & 7) & 1).astype(bool)
+                if reading:
+                    hits &= differs
+                out += [(doc, i, int(found[i].view(np.int64)),
+                         [] if literal[i] else _slots(words, coded, i, size),
+                         [reading] if differs[i] else [0, 1]) for i in np.flatnonzero(hits)]
+        return dict(zip(("doc_id", "place", "window", "slots", "readings"),
+                        zip(*out) if out else [()] * 5))
 
     return map_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                                F.col(text_col).alias("text")), rows, f"doc_id long, {WINDOW}")
+                                F.col(text_col).alias("text")), rows,
+                    f"doc_id long, {WINDOW}, readings array<int>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -158,31 +211,38 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  window_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, item_id, similarity, changed_values)`` for each item that a document holds.
 
-    ``similarity`` is the share of the item's windows found with consistent slots, and
+    ``similarity`` is the share of the item's windows found with consistent slots. Windows of mostly
+    slots have to be found as written, and count only where that makes the share larger.
     ``changed_values`` counts the slots that the document fills otherwise than the item.
-    Clean documents have no row. Null texts count as empty. Texts shorter than a window, rows
-    without an id, and windows of mostly slots match nothing. Rows that repeat a document's id are
-    read as one document, as are rows that repeat an item's id.
+    Clean documents have no row. Null texts count as empty. Texts shorter than a window
+    and items without an id match nothing. Rows that repeat a document's id are read as one
+    document, as are rows that repeat an item's id.
     """
     items = stored(item_windows(benchmark, item_col, item_text_col, window_words).distinct(),
                    "item-windows")
     found = document_windows(docs, id_col, text_col, window_words, window_filter(items))
     pair = ["doc_id", "item_id"]
     met = (found.alias("d").join(items.alias("i"), "window")
-           .select(*pair, F.col("i.place").alias("place"),
+           .select(*pair, "literal", F.explode("readings").alias("reading"),
+                   F.col("i.place").alias("place"),
                    (F.col("d.place") - F.col("i.place")).alias("shift"),
                    F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))
                    .alias("slots")))
     # Windows at one distance belong to one copy of the item; its slots must agree.
-    copies = (met.groupBy(*pair, "shift")
+    copies = (met.groupBy(*pair, "shift", "reading")
               .agg(F.collect_set("place").alias("places"),
+                   F.collect_set(F.when(~F.col("literal"), F.col("place"))).alias("templates"),
                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
               .where(F.size(F.array_distinct("slots.item")) == F.size("slots")))
-    total = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
+    total = items.groupBy("item_id").agg(
+        F.count_distinct("place").alias("windows"),
+        F.count_distinct(F.when(~F.col("literal"), F.col("place"))).alias("template_windows"))
     changed = F.size(F.filter("slots", lambda s: s["item"] != s["doc"]))
     return (copies.withColumn("changed", changed).groupBy(*pair)
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("met"),
+            .agg(*(F.size(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+                   for c in ("places", "templates")),
                  F.max("changed").cast("long").alias("changed_values"))
-            .join(total, "item_id").withColumn("similarity", F.col("met") / F.col("windows"))
+            .join(total, "item_id").withColumn("similarity", F.greatest(
+                F.try_divide("places", "windows"), F.try_divide("templates", "template_windows")))
             .where(F.col("similarity") >= similarity)
             .select(*pair, "similarity", "changed_values"))

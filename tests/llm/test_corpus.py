@@ -42,6 +42,19 @@ def test_items_in_capitals_or_small_letters_are_found(spark, documents):
     assert leaks(spark, docs, [(1, ITEM)]) == {(1, 1): 0, (2, 1): 0}
 
 
+def test_names_that_start_sentences_are_placeholders(spark, documents):
+    item = ("Tom has 5 apples. Tom buys 3 more at the market. Tom gives 2 of them to his sister. "
+            "How many apples does Tom have left?")
+    docs = documents([(1, PROSE + item.replace("Tom", "Anna")), (2, item), (3, PROSE)])
+    assert leaks(spark, docs, [(1, item)]) == {(1, 1): 1, (2, 1): 0}
+
+
+def test_items_of_mostly_numbers_are_found_as_written(spark, documents):
+    item = "Evaluate 345 * 27 - 18 / 3"
+    docs = documents([(1, PROSE + item), (2, item.replace("27", "28")), (3, PROSE)])
+    assert leaks(spark, docs, [(1, item)]) == {(1, 1): 0}
+
+
 def test_no_documents_or_no_items(spark, documents):
     assert leaks(spark, spark.createDataFrame([], DOCS), [(1, ITEM)]) == {}
     assert leaks(spark, documents([(1, ITEM)]), []) == {}
