@@ -99,31 +99,35 @@ def template(codes: np.ndarray, plain: np.ndarray) -> np.ndarray:
     return np.where(names, np.uint64(NAME), codes & TEMPLATE)
 
 
-def _mixed(codes: np.ndarray, size: int) -> np.ndarray:
+def _mixed(codes: np.ndarray, size: int, at: np.ndarray | slice) -> np.ndarray:
     count = len(codes) - size + 1
-    mixed = np.zeros(count, np.uint64)
+    mixed = np.uint64(0)
     for i in range(size):
-        mixed = (mixed ^ codes[i:i + count]) * WINDOW_SEED
+        mixed = (codes[i:i + count][at] ^ mixed) * WINDOW_SEED
         mixed ^= mixed >> np.uint64(29)
     return mixed
 
 
-def windows(words: list[str], codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def windows(words: list[str], codes: np.ndarray, size: int, at: np.ndarray | slice = slice(None)
+            ) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run of ``size`` template words, and which runs are mostly slots.
 
-    Those say little as templates, so their hash is that of the words as written.
+    ``at`` chooses the runs by their first word. Those of mostly slots say little as templates, so
+    their hash is that of the words as written.
     """
     if len(codes) < size:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     slot = (codes & np.uint64(SLOT)) != 0
     total = np.concatenate(([0], np.cumsum(slot)))
-    literal = (total[size:] - total[:-size]) * 2 > size
-    hashed = _mixed(codes, size)
+    literal = (total[size:] - total[:-size])[at] * 2 > size
+    hashed = _mixed(codes, size, at)
     if literal.any():
         written = codes.copy()
-        places = np.flatnonzero(slot)
+        firsts = np.arange(len(codes) - size + 1)[at][literal]
+        places = np.unique(firsts[:, None] + np.arange(size))
+        places = places[slot[places]]
         written[places] = np.fromiter((LITERALS[words[i]] for i in places), np.uint64, len(places))
-        hashed = np.where(literal, _mixed(written, size), hashed)
+        hashed[literal] = _mixed(written, size, firsts)
     return hashed, literal
 
 
@@ -189,15 +193,16 @@ def document_windows(docs: DataFrame, id_col: str, text_col: str, size: int,
             named = template(codes, np.zeros(len(codes), bool))
             differs = np.concatenate(([0], np.cumsum(plain != named)))
             differs = differs[size:] != differs[:-size]
-            for reading, coded in enumerate((plain, named)):
-                found, literal = windows(words, coded, size)
+            changed = np.flatnonzero(differs)
+            for reading, coded, at in ((0, plain, slice(None)), (1, named, changed)):
+                found, literal = windows(words, coded, size, at)
                 slot = (found % np.uint64(FILTER_BITS)).astype(np.int64)
                 hits = (wanted[slot >> 3] >> (slot & 7) & 1).astype(bool)
-                if reading:
-                    hits &= differs
-                out += [(doc, i, int(found[i].view(np.int64)),
-                         [] if literal[i] else _slots(words, coded, i, size),
-                         [reading] if differs[i] else [0, 1]) for i in np.flatnonzero(hits)]
+                for n in np.flatnonzero(hits):
+                    i = int(changed[n]) if reading else int(n)
+                    out.append((doc, i, int(found[n].view(np.int64)),
+                                [] if literal[n] else _slots(words, coded, i, size),
+                                [reading] if differs[i] else [0, 1]))
         return dict(zip(("doc_id", "place", "window", "slots", "readings"),
                         zip(*out) if out else [()] * 5))
 
