@@ -23,6 +23,8 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 LETTER = re.compile(r"[^\W\d_]")
 TEXTS_AT_ONCE, CHARS_AT_ONCE = 64, 1 << 20
 UNKNOWN = "und"
+#: Held-out texts needed to tell what is unlike them, and how much texts that are all alike may vary.
+HELD_OUT, SLACK = 20, 0.1
 #: Keeps letters of the ASCII range and turns its other characters into spaces.
 LETTERS = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
@@ -44,20 +46,71 @@ def presence(texts: list[str | None]) -> np.ndarray:
     return marks
 
 
+def likeness(marks: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of each text's number of n-grams and of its mean kernel value with the training
+    texts of the language it is most like."""
+    size = np.maximum(marks.sum(axis=1), 1)
+    return np.log(size), np.log(np.maximum((marks @ typical).max(axis=1) / np.sqrt(size), 1e-9))
+
+
+@dataclass(frozen=True)
+class Usual:
+    """The likeness that texts in a known language have, which grows with their size."""
+    slope: float = 0.0
+    level: float = 0.0
+    least: float = -np.inf
+
+    def distance(self, size: np.ndarray, like: np.ndarray) -> np.ndarray:
+        return like - self.slope * size - self.level
+
+
+def usual_likeness(marks: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, Usual]:
+    """The typical text of each language from half of its texts, and the likeness of the others.
+
+    A text may fall short of what is usual for its size by twice as much as 99% of the others do.
+    With fewer than ``HELD_OUT`` others there is no limit.
+    """
+    typical, others = [], []
+    for name in np.unique(languages):
+        own = np.flatnonzero(languages == name)
+        part = marks[own[::2]].astype(np.float32)
+        part /= np.sqrt(np.maximum(part.sum(axis=1, keepdims=True), 1))
+        typical.append(part.mean(axis=0))
+        others.extend(own[1::2])
+    typical = np.stack(typical, axis=1)
+    if len(others) < HELD_OUT:
+        return typical, Usual()
+    size, like = np.concatenate([likeness(marks[others[i:i + TEXTS_AT_ONCE]].astype(np.float32), typical)
+                                 for i in range(0, len(others), TEXTS_AT_ONCE)], axis=1)
+    spread = size - size.mean()
+    slope = float(spread @ like / max(spread @ spread, 1e-9))
+    level = float(like.mean() - slope * size.mean())
+    return typical, Usual(slope, level, 2 * min(float(np.quantile(like - slope * size - level, 0.01)),
+                                                -SLACK))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, and the weight of every n-gram slot for each of them.
 
     The kernel with the landmarks and the regression on it are both linear in the marks of a
-    normalised text, so their product is all that scoring needs.
+    normalised text, so their product is all that scoring needs. ``typical`` has the mean of the
+    normalised training texts of each language, and ``usual`` tells how like them a text is.
     """
     languages: list[str]
     weights: np.ndarray
+    typical: np.ndarray
+    usual: Usual
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
+        return self.judged(texts)[0]
+
+    def judged(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of each text, and whether it is like the training texts of some language."""
         marks = presence(texts)
         length = np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1))
-        return marks @ self.weights / length
+        return marks @ self.weights / length, self.usual.distance(*likeness(marks, self.typical)
+                                                                  ) >= self.usual.least
 
 
 def fit_languages(texts: list[str], languages: list[str], landmarks: int = 300,
@@ -86,7 +139,8 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 300,
     solved = np.linalg.solve(features.T @ (features * weight)
                              + ridge * len(texts) * np.eye(features.shape[1]),
                              features.T @ (goal * weight))
-    return LanguageModel(names, (chosen.T @ (whiten @ solved)).astype(np.float32))
+    return LanguageModel(names, (chosen.T @ (whiten @ solved)).astype(np.float32),
+                         *usual_likeness(marks, np.array(languages)))
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -107,15 +161,16 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return fit_languages([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
-def find_languages(texts: list[str | None], model: LanguageModel | None) -> list[tuple[str, float]]:
-    """``(language, score)`` of each text."""
-    found = [(UNKNOWN, 0.0)] * len(texts)
+def find_languages(texts: list[str | None], model: LanguageModel | None
+                   ) -> list[tuple[str, float, bool]]:
+    """``(language, score, familiar)`` of each text; ``familiar`` if it is like the training texts."""
+    found = [(UNKNOWN, 0.0, False)] * len(texts)
     places = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
     for at in range(0, len(places), TEXTS_AT_ONCE):
         part = places[at:at + TEXTS_AT_ONCE]
-        scores = model.scores([texts[i] for i in part])
-        for i, best, score in zip(part, scores.argmax(axis=1), scores.max(axis=1)):
-            found[i] = (model.languages[best], float(np.clip((score + 1) / 2, 0, 1)))
+        scores, familiar = model.judged([texts[i] for i in part])
+        for i, best, score, like in zip(part, scores.argmax(axis=1), scores.max(axis=1), familiar):
+            found[i] = (model.languages[best], float(np.clip((score + 1) / 2, 0, 1)), bool(like))
     return found
 
 
@@ -123,12 +178,13 @@ def recognised(text: Column, model: LanguageModel | None, min_score: float = 0.3
     """Whether a text is in one of the languages learned.
 
     A text that every language's scorer puts among the rest scores well under one half; texts that
-    mix languages score about one half.
+    mix languages score about one half. So do texts unlike all that was learned, which are told by
+    their likeness to the training texts.
     """
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
         found = find_languages(texts.tolist(), model)
-        return pd.Series([lang != UNKNOWN and score >= min_score for lang, score in found], dtype=bool)
+        return pd.Series([like and score >= min_score for _, score, like in found], dtype=bool)
 
     return known(text)
 
@@ -142,7 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     """
     def rows(batch):
         found = find_languages(batch["text"], model)
-        return dict(zip(("doc_id", "lang_pred", "score"), (batch["doc_id"], *zip(*found))))
+        return dict(zip(("doc_id", "lang_pred", "score"), (batch["doc_id"], *list(zip(*found))[:2])))
 
     return map_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                 F.col(text_col).alias("text")),
