@@ -7,35 +7,21 @@ finished, and the others exchange documents and are packed again.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import map_rows, stored
+from farebox.llm.tokens import byte_bpe_ids, tokenizer_folder
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = {"<|endoftext|>": 50256}
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECE}, sequence_id long, offset long, gap long"
 
 
-@lru_cache(maxsize=1)
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks are in ``path``."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=END_OF_TEXT)
-
-
 def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int]]:
     """``(start, length, crc32)`` of the pieces of a document; only the first may be short."""
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
@@ -51,13 +37,12 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A null text is empty and gives the separator alone. ``tokenizer_dir`` defaults to the
     environment variable TOKENIZER_DIR.
     """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = tokenizer_folder(tokenizer_dir)
 
     def rows(batch):
-        encoding, out = byte_bpe(ranks), []
+        out = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"),
-                            np.uint32(separator))
+            ids = np.append(byte_bpe_ids(text or "", folder, special=True), np.uint32(separator))
             out += [(doc_id, n, *piece) for n, piece in enumerate(cut(ids, capacity))]
         return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*out)))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import (decontamination, exact_dedup, language, line_dedup, packing, quality,
-                         secret_scan, simhash, substring_dedup)
-from farebox.llm.common import corpus_table
+from farebox.llm import (decontamination, exact_dedup, fill_in_middle, language, line_dedup, packing,
+                         quality, secret_scan, sharding, simhash, substring_dedup, token_alignment)
+from farebox.llm.common import corpus_table, stored
+from farebox.session import new_run_dir
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -90,3 +91,27 @@ def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tokenized document's pieces and their places in sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(corpus_table(spark, data_dir, "documents")))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and reordered to train filling in the middle, with digests."""
+    texts = stored(fill_in_middle.framed_texts(corpus_table(spark, data_dir, "documents")),
+                   "text-frames")
+    return fill_in_middle.with_digests(fill_in_middle.filled_in(texts)).withColumnRenamed(
+        "n_chars", "n")
+
+
+def token_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, with a digest of the groups."""
+    found = token_alignment.aligned_documents(corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256))
+                            .otherwise("")).drop("groups")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document out of 16 that hold near equal bytes, and its place there."""
+    records = sharding.sized_records(corpus_table(spark, data_dir, "documents"))
+    shard_map = sharding.rebalanced(records, new_run_dir(spark, "shard-map"), shards=16)
+    return sharding.sharded(records, shard_map).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
