@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from farebox.llm import decontamination, packing
+from farebox.llm.tokens import byte_bpe_ids
 from tests.llm.conftest import DOCS
 
 ITEM = ("Anna walks 12 km to school in 3 hours and then Anna rests for 12 minutes near the old "
@@ -112,6 +113,15 @@ def test_packed_pieces_hold_all_tokens(documents, group_pieces):
     assert used <= 1.1 * sum(r.length for r in packed) / 256 + 1
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \t"])
+def test_very_long_white_space_has_the_same_tokens(space):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = f"before{space * 1_000_000}after"
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert (byte_bpe_ids(text, folder, special=True).tolist()
+            == whole.encode(text, add_special_tokens=False).ids)
+
+
 def test_packing_nothing(spark):
     assert packing.pack(packing.token_pieces(spark.createDataFrame([], DOCS))).count() == 0
 
