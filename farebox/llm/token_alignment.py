@@ -25,7 +25,7 @@ from farebox.llm.tokens import (byte_bpe_ids, byte_bpe_tokens, piece_bpe, piece_
 NEXT_A, NEXT_B, NEW_GROUP = 1, 2, 3
 PAIR_BITS = 16
 #: A block of texts ends with the one that brings it to either size.
-BLOCK_CHARS, BLOCK_TEXTS = 1 << 22, 10_000
+BLOCK_CHARS, BLOCK_TEXTS = 1 << 20, 10_000
 ALIGNED = "block long, doc_id long, a_ids array<int>, b_ids array<int>, steps array<tinyint>"
 SCORED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
           "count_sum long, groups string")
