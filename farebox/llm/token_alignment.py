@@ -10,15 +10,19 @@ tokens is then counted over the corpus, in blocks of texts that are small enough
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farebox.llm.common import stored
-from farebox.llm.tokens import (byte_bpe_ids, byte_bpe_tokens, piece_bpe, piece_tokens,
+from farebox.llm.tokens import (byte_bpe_ids, byte_bpe_sizes, piece_bpe, piece_sizes, piece_tokens,
                                 tokenizer_folder)
 
 #: Bits of a link's step: it goes on to the next token of A, of B, or (a new group) of both.
@@ -26,7 +30,9 @@ NEXT_A, NEXT_B, NEW_GROUP = 1, 2, 3
 PAIR_BITS = 16
 #: A block of texts ends with the one that brings it to either size.
 BLOCK_CHARS, BLOCK_TEXTS = 1 << 20, 10_000
-ALIGNED = "block long, doc_id long, a_ids array<int>, b_ids array<int>, steps array<tinyint>"
+ALIGNED = ("block long, doc_ids array<long>, a_sizes array<int>, b_sizes array<int>, "
+           "links array<int>, a_ids binary, b_ids binary, steps binary, pairs array<long>, "
+           "docs array<long>")
 SCORED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
           "count_sum long, groups string")
 
@@ -77,11 +83,6 @@ def link_steps(a_ends: np.ndarray, b_ends: np.ndarray, a_sizes: np.ndarray, b_si
     return steps, _sums(links, sizes)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
-
-
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sum of the values of each text."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
@@ -89,14 +90,61 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[stop] - total[stop - sizes]
 
 
+@dataclass
+class Links:
+    """The tokens of a block of texts and the steps between their links, as flat arrays.
+
+    The sizes count the tokens of A, those of B and the links of each text.
+    """
+
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    steps: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    sizes: np.ndarray
+
+    def pairs(self) -> np.ndarray:
+        """Both ids of each link: that of A above ``PAIR_BITS`` bits with that of B."""
+        a_ids = self.a_ids[np.cumsum(self.steps & NEXT_A) - 1].astype(np.int64)
+        return a_ids << PAIR_BITS | self.b_ids[np.cumsum(self.steps >> 1) - 1]
+
+    def linked_texts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of ids, and how many texts link each."""
+        text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        once = np.unique(text << 2 * PAIR_BITS | self.pairs())
+        return np.unique(once & ((1 << 2 * PAIR_BITS) - 1), return_counts=True)
+
+    def groups(self) -> list[str]:
+        """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of A, a bar, ids of B."""
+        new = np.flatnonzero(self.steps == NEW_GROUP)
+        a_stop, b_stop = (np.append((np.cumsum(moves) - 1)[new][1:], len(ids)).astype(int)
+                          for moves, ids in ((self.steps & NEXT_A, self.a_ids),
+                                             (self.steps >> 1, self.b_ids)))
+        out = np.empty(len(self.a_ids) + len(self.b_ids), object)
+        if len(new):
+            # Tokens of B before a token of A are those of earlier groups.
+            for ids, stop, others, end in (
+                    (self.a_ids, a_stop, np.append(0, b_stop[:-1]), "|"),
+                    (self.b_ids, b_stop, a_stop, ";")):
+                place = np.arange(len(ids)) + np.repeat(others, np.diff(stop, prepend=0))
+                distinct, which = np.unique(ids, return_inverse=True)
+                out[place] = np.array([f"{i}," for i in distinct], object)[which]
+                out[place[stop - 1]] = np.array([f"{i}{end}" for i in distinct],
+                                                object)[which[stop - 1]]
+        stops = np.cumsum(self.a_sizes + self.b_sizes)
+        parts = out.tolist()
+        return ["".join(parts[a:b])[:-1] for a, b in zip([0, *stops], stops)]
+
+
 def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer_dir: str | None = None) -> DataFrame:
-    """``(block, doc_id, a_ids, b_ids, steps)`` for every row.
+    """A row for each block of texts: their tokens, links, and how many texts link two tokens.
 
     A is the byte-level BPE and reads the text after a space, B is the SentencePiece model, which
-    puts that space itself. ``steps`` has an entry for each pair of tokens that share bytes, in the
-    order of the text: see ``NEXT_A``. Texts that are null or empty have no tokens, nor have those
-    whose B tokens do not spell the text. ``block`` numbers texts that were aligned together.
+    puts that space itself. ``a_ids``, ``b_ids`` and ``steps`` are the flat arrays of ``Links`` as
+    zstandard frames. Texts that are null or empty have no tokens, nor have those whose B tokens do
+    not spell the text.
     """
     folder = tokenizer_folder(tokenizer_dir)
 
@@ -104,22 +152,23 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if text:
             b_ids = piece_bpe(folder).encode(text)
             if b"".join(map(piece_tokens(folder).__getitem__, b_ids)) == f" {text}".encode():
-                return byte_bpe_ids(f" {text}", folder, special=False), np.array(b_ids, np.int32)
-        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+                return (byte_bpe_ids(f" {text}", folder, special=False).astype(np.uint16),
+                        np.array(b_ids, np.uint16))
+        return np.zeros(0, np.uint16), np.zeros(0, np.uint16)
 
     def aligned(block: int, ids: list[int | None], texts: list[str | None]) -> pa.RecordBatch:
         a_ids, b_ids = zip(*map(tokens, texts))
         a_sizes, b_sizes = (np.array([len(i) for i in side]) for side in (a_ids, b_ids))
         a_all, b_all = np.concatenate(a_ids), np.concatenate(b_ids)
-        a_ends, b_ends = (np.cumsum(np.array([len(t) for t in table], np.int64)[side])
-                          for table, side in ((byte_bpe_tokens(folder), a_all),
-                                              (piece_tokens(folder), b_all)))
-        steps, links = link_steps(a_ends, b_ends, a_sizes, b_sizes)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block] * len(ids), pa.int64()), pa.array(ids, pa.int64()),
-             _lists(a_all, a_sizes, pa.int32()), _lists(b_all, b_sizes, pa.int32()),
-             _lists(steps, links, pa.int8())],
-            names=["block", "doc_id", "a_ids", "b_ids", "steps"])
+        steps, sizes = link_steps(np.cumsum(byte_bpe_sizes(folder)[a_all]),
+                                  np.cumsum(piece_sizes(folder)[b_all]), a_sizes, b_sizes)
+        pairs, linked = Links(a_all, b_all, steps, a_sizes, b_sizes, sizes).linked_texts()
+        return pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, (
+            block, ids, a_sizes, b_sizes, sizes,
+            *(zstandard.compress(flat.tobytes()) for flat in (a_all, b_all, steps)),
+            pairs, linked)))], schema=arrow_schema)
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(ALIGNED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, ids, texts, chars = TaskContext.get().partitionId() << 33, [], [], 0
@@ -138,61 +187,6 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.col(text_col).alias("text")).mapInArrow(run, ALIGNED)
 
 
-class _Links:
-    """The links of aligned texts: token numbers, ids and sizes, as flat arrays over all texts."""
-
-    def __init__(self, texts: pa.Table | pa.RecordBatch) -> None:
-        columns = {name: column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-                   for name, column in zip(texts.schema.names, texts.columns)}
-        self.a_ids, self.b_ids, self.steps = (
-            columns[c].flatten().to_numpy().astype(np.int64) for c in ("a_ids", "b_ids", "steps"))
-        self.a_sizes, self.b_sizes, self.sizes = (
-            columns[c].value_lengths().to_numpy() for c in ("a_ids", "b_ids", "steps"))
-        self.a_token = np.cumsum(self.steps & NEXT_A) - 1
-        self.b_token = np.cumsum(self.steps >> 1) - 1
-        self.pairs = self.a_ids[self.a_token] << PAIR_BITS | self.b_ids[self.b_token]
-
-    def groups(self) -> list[str]:
-        """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of A, a bar, ids of B."""
-        new = np.flatnonzero(self.steps == NEW_GROUP)
-        a_first, b_first = self.a_token[new], self.b_token[new]
-        a_stop, b_stop = (np.append(first[1:], len(ids)).astype(int) for first, ids in
-                          ((a_first, self.a_ids), (b_first, self.b_ids)))
-        out = np.empty(len(self.a_ids) + len(self.b_ids), object)
-        for ids, stop, others, end in ((self.a_ids, a_stop, b_first, "|"),
-                                       (self.b_ids, b_stop, a_stop, ";")):
-            # Tokens of B before a token of A are those of earlier groups.
-            place = np.arange(len(ids)) + np.repeat(others, np.diff(stop, prepend=0))
-            distinct, which = np.unique(ids, return_inverse=True)
-            out[place] = np.array([f"{i}," for i in distinct], object)[which]
-            out[place[stop - 1]] = np.array([f"{i}{end}" for i in distinct], object)[which[stop - 1]]
-        stops = np.cumsum(self.a_sizes + self.b_sizes)
-        parts = out.tolist()
-        return ["".join(parts[a:b])[:-1] for a, b in zip([0, *stops], stops)]
-
-
-def linked_documents(texts: DataFrame) -> DataFrame:
-    """``(block, pair, docs)``: how many texts of a block link two tokens.
-
-    ``pair`` holds the id of A above ``PAIR_BITS`` bits with that of B. A block can have several
-    rows for a pair, which add up.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for block in np.unique(blocks):
-                links = _Links(batch.filter(pa.array(blocks == block)))
-                text = np.repeat(np.arange(len(links.sizes)), links.sizes)
-                once = np.unique(text << 2 * PAIR_BITS | links.pairs)
-                pairs, docs = np.unique(once & ((1 << 2 * PAIR_BITS) - 1), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(docs)],
-                    names=["block", "pair", "docs"])
-
-    return (texts.select("block", "a_ids", "b_ids", "steps")
-            .mapInArrow(run, "block long, pair long, docs long"))
-
-
 def aligned_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Groups and links of the tokens of every text, rated by how common they are in all texts.
@@ -205,24 +199,30 @@ def aligned_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Texts without tokens (see ``aligned_tokens``) have zeros and an empty list. Rows that repeat an
     id are counted one by one.
     """
-    texts = stored(aligned_tokens(docs, id_col, text_col, tokenizer_dir), "aligned-tokens")
-    found = stored(linked_documents(texts), "linked-documents")
+    blocks = stored(aligned_tokens(docs, id_col, text_col, tokenizer_dir), "aligned-tokens")
+    found = blocks.select(F.col("block").alias("linked_in"),
+                          F.inline(F.arrays_zip("pairs", "docs")).alias("pair", "docs"))
     # A token of A is linked to as many ids as B has at most, whatever the number of texts.
     counts = (found.groupBy("pair").agg(F.sum("docs").alias("count"))
               .withColumn("best", F.col("count") == F.max("count").over(
                   Window.partitionBy(F.shiftright("pair", PAIR_BITS)))))
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        links = _Links(block)
+        row, = block.to_pylist()
+        links = Links(*(np.frombuffer(zstandard.decompress(row[name]), kind) for name, kind in
+                        (("a_ids", np.uint16), ("b_ids", np.uint16), ("steps", np.int8))),
+                      *(np.array(row[name]) for name in ("a_sizes", "b_sizes", "links")))
         pairs = known["pair"].to_numpy()
         order = np.argsort(pairs)
-        at = order[np.searchsorted(pairs, links.pairs, sorter=order)]
+        at = order[np.searchsorted(pairs, links.pairs(), sorter=order)]
         columns = (links.a_sizes, links.b_sizes, _sums(links.steps == NEW_GROUP, links.sizes),
                    links.sizes, _sums(known["best"].to_numpy()[at], links.sizes),
                    _sums(known["count"].to_numpy()[at], links.sizes))
-        return pa.table([block["doc_id"], *(pa.array(c, pa.int64()) for c in columns),
+        return pa.table([pa.array(row["doc_ids"], pa.int64()),
+                         *(pa.array(c, pa.int64()) for c in columns),
                          pa.array(links.groups(), pa.string())],
                         names=[field.split()[0] for field in SCORED.split(", ")])
 
-    return (texts.groupBy("block").cogroup(found.select("block", "pair").join(counts, "pair")
-                                           .groupBy("block")).applyInArrow(score, SCORED))
+    return (blocks.drop("pairs", "docs").groupBy("block")
+            .cogroup(found.drop("docs").join(counts, "pair").groupBy("linked_in"))
+            .applyInArrow(score, SCORED))

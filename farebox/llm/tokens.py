@@ -64,9 +64,10 @@ def piece_bpe(folder: str) -> sentencepiece.SentencePieceProcessor:
 
 
 @lru_cache(maxsize=1)
-def byte_bpe_tokens(folder: str) -> list[bytes]:
-    """The bytes of each token of the byte-level BPE, by id."""
-    return [token for token, _ in sorted(byte_ranks(folder).items(), key=lambda t: t[1])]
+def byte_bpe_sizes(folder: str) -> np.ndarray:
+    """The number of bytes of each token of the byte-level BPE, by id."""
+    by_id = sorted(byte_ranks(folder).items(), key=lambda token: token[1])
+    return np.array([len(token) for token, _ in by_id])
 
 
 @lru_cache(maxsize=1)
@@ -75,3 +76,9 @@ def piece_tokens(folder: str) -> list[bytes]:
     model = piece_bpe(folder)
     return [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(model.id_to_piece, range(len(model))))]
+
+
+@lru_cache(maxsize=1)
+def piece_sizes(folder: str) -> np.ndarray:
+    """The number of bytes of each token of the SentencePiece model, by id."""
+    return np.array([len(token) for token in piece_tokens(folder)])
