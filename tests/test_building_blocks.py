@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions.fingerprint import fingerprint_columns, row_fingerprint
@@ -124,16 +125,34 @@ def test_materialize_and_reload_staging(spark, tmp_path):
     assert spark.table("staging_probe").count() == 2
 
 
-def test_jdbc_stream_sink_and_partitioned_read(spark, tmp_path):
-    from farebox.sinks.jdbc import read_jdbc
-    from farebox.streaming.sinks import jdbc_append
+def test_database_takes_in_each_batch_of_a_stream_once(spark, tmp_path):
+    from farebox.sinks.jdbc import append_once, read_jdbc
     url = f"jdbc:derby:{tmp_path}/db;create=true"
-    handler = jdbc_append(url, "hits")
-    handler(spark.range(0, 10).withColumnRenamed("id", "n"), 0)
-    handler(spark.range(10, 25).withColumnRenamed("id", "n"), 1)
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    handler = append_once(url, "hits", "one", properties)
+    first, second = (spark.range(*ends).withColumnRenamed("id", "n") for ends in ((10,), (10, 25)))
+    handler(first, 0)
+    handler(second, 1)
+    handler(second, 1)
+    append_once(url, "hits", "one")(first, 0)
     back = read_jdbc(spark, url, "hits", column="n", lower=0, upper=25, partitions=3)
-    assert back.count() == 25
+    assert sorted(r.n for r in back.collect()) == list(range(25))
     assert back.rdd.getNumPartitions() == 3
+    append_once(url, "hits", "two")(first, 0)
+    assert back.count() == 35
+
+
+def test_database_drops_a_batch_that_fails_midway(spark, tmp_path):
+    from farebox.sinks.jdbc import append_once, read_jdbc, take_in_once
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    rows = spark.range(5).withColumnRenamed("id", "n")
+    append_once(url, "hits", "one")(rows, 0)
+    move = "INSERT INTO hits SELECT * FROM hits_batch"
+    with pytest.raises(Exception, match="MISSING"):
+        take_in_once(url, "one", "hits_batch", [move, "DELETE FROM missing"])(rows, 1)
+    assert read_jdbc(spark, url, "hits").count() == 5
+    take_in_once(url, "one", "hits_batch", [move])(rows, 1)
+    assert read_jdbc(spark, url, "hits").count() == 10
 
 
 def test_partitioned_write_as_catalog_table_prunes(spark, tmp_path):

@@ -3,13 +3,17 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.sources.topics import read_file_topic
+from farebox.sources.topics import (kafka_sink_options, kafka_source_options, read_file_topic,
+                                    read_topic_in_batches, topic_columns)
 from farebox.streaming import decode as D
 from farebox.streaming import jobs as J
-from farebox.streaming.sinks import read_batches
+from farebox.streaming.rides_database import RIDES_TO_DATABASE_SQL, rides_to_database
+from farebox.streaming.sinks import read_batches, start
 from tests.compare import _norm, assert_same
 
 EXACT = ["stream_hits_copy", "stream_trips_copy", "decode_ride_events", "hit_window_counts",
@@ -106,7 +110,8 @@ def test_decoder_edge_values(spark):
               '{"test_data": 2, "event_timestamp": 1700000000000.5}',
               '{"test_data": null, "event_timestamp": "1700000000001"}', '{"test_data": 3',
               '[1, 2]', '{"test_data": 1} junk', '{"test_data": 1}{"test_data": 2}',
-              '{"test_data": 1}] junk', "{'test_data': 1}", '{"test_data": 1}, {"test_data": 2}', "",
+              '{"test_data": 1}] junk', "{'test_data': 1}", '{"test_data": 1}, null] junk',
+              '{"test_data": NaN}', '{"test_data": 1}, {"test_data": 2}', "",
               ' {"test_data": 1.0000000001, "event_timestamp": "1700000000000.9999999999"} ']
     df = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)],
                                "msg_offset bigint, published_at timestamp, value string")
@@ -116,8 +121,8 @@ def test_decoder_edge_values(spark):
     assert out[0] == (1, None, True)
     assert out[1] == (2, ts, True)
     assert out[2] == (None, ts + dt.timedelta(milliseconds=1), True)
-    assert not any(out[i][2] for i in range(3, 11))
-    assert out[11] == (None, ts, True)
+    assert not any(out[i][2] for i in range(3, 13))
+    assert out[13] == (None, ts, True)
 
 
 def test_published_messages_round_trip(spark, small_dir):
@@ -222,3 +227,85 @@ def test_rekeyed_topic_keeps_every_message_and_route_order(spark, small_dir, tmp
     assert len({(r.partition, r.position) for r in rows}) == len(rows)
     assert {r.partition for r in rows} <= set(range(16))
     assert J.rekey_ride_topic(spark, small_dir, work=str(tmp_path / "work")).count() == len(sent)
+
+
+def test_a_topic_file_is_read_in_offset_order_in_limited_batches(spark, tmp_path):
+    topic, log = str(tmp_path / "topic.parquet"), str(tmp_path / "log")
+    offsets = list(range(0, 200, 2))
+    seen = []
+
+    def run(last):
+        rows = [(i, None, "{}") for i in offsets if i < last]
+        pq.write_table(pa.Table.from_pylist([dict(zip(("msg_offset", "published_at", "value"), r))
+                                             for r in reversed(rows)], schema=pa.schema(
+            [("msg_offset", pa.int64()), ("published_at", pa.timestamp("us")), ("value", pa.string())])),
+            topic)
+        stream = read_topic_in_batches(spark, topic, log, batch_messages=30)
+        start(stream, lambda batch, _: seen.append(sorted(r.msg_offset for r in batch.collect())),
+              str(tmp_path / "checkpoint"))
+
+    run(100)
+    run(100)
+    run(200)
+    assert sum(seen, []) == offsets
+    assert max(map(len, seen)) <= 30 and len(seen) >= 7
+
+
+def test_kafka_options_limit_batches_and_wait_for_replicas():
+    source = kafka_source_options("a:9092,b:9092", "rides", batch_messages=500)
+    assert source == {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "rides",
+                      "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert kafka_source_options("a:9092", "rides", "latest")["startingOffsets"] == "latest"
+    assert kafka_sink_options("a:9092", "rides") == {
+        "kafka.bootstrap.servers": "a:9092", "topic": "rides", "kafka.acks": "all"}
+
+
+def test_kafka_records_become_messages(spark):
+    records = spark.createDataFrame(
+        [(b"k", b'{"a": "\xc3\xa9"}', "rides", 2, 7, dt.datetime(2020, 3, 1)), (None, None, "rides", 0, 8, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [tuple(r) for r in topic_columns(records).collect()] == [
+        (7, dt.datetime(2020, 3, 1), '{"a": "é"}'), (8, None, None)]
+
+
+@pytest.mark.parametrize("job", [J.stream_hits_copy, J.live_zone_revenue, J.rekey_ride_topic,
+                                 J.stream_trips_copy, rides_to_database])
+def test_a_backlog_in_many_batches_gives_the_same_rows(spark, small_dir, tmp_path, job):
+    work = str(tmp_path / "work")
+    assert _rows(job(spark, small_dir, work=work, batch_messages=90)) == _rows(job(spark, small_dir))
+    assert len(list((tmp_path / "work" / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
+
+
+def test_window_counts_in_many_batches_lack_late_hits_only(spark, small_dir):
+    late = {(r.event_hour, r.test_data): r for r in J.late_hit_counts(spark, small_dir).collect()}
+    counted = {(r.event_hour, r.test_data): r.num_hits
+               for r in J.hit_window_counts(spark, small_dir, batch_messages=90).collect()}
+    assert set(counted) <= set(late)
+    for key, r in late.items():
+        assert r.num_hits <= counted.get(key, 0) <= r.num_hits + r.num_late
+
+
+def test_rides_in_the_database_match_sql(spark, small_dir):
+    assert_same(rides_to_database(spark, small_dir), small_dir, RIDES_TO_DATABASE_SQL)
+
+
+def test_replayed_rides_are_not_counted_again(spark, tmp_path):
+    topic, work = str(tmp_path / "ride_messages.parquet"), tmp_path / "work"
+    schema = "msg_offset bigint, published_at timestamp, value string"
+    # Made-up rides; the second topic file repeats two of them.
+    spark.createDataFrame([ride(4), ride(5), ride(6, location="80"), (7, None, "[1]")],
+                          schema).write.parquet(topic)
+
+    def run():
+        return sorted((r.first_offset, r.deliveries, r.PULocationID)
+                      for r in rides_to_database(spark, str(tmp_path), work=str(work)).collect())
+
+    assert run() == [(4, 2, 74), (6, 1, 80)]
+    # As if the job had stopped after its batch reached the database but before that was noted.
+    for commit in (work / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    assert run() == [(4, 2, 74), (6, 1, 80)]
+    spark.createDataFrame([ride(8), ride(9, location="80"), ride(10, location="81")],
+                          schema).write.mode("append").parquet(topic)
+    assert run() == [(4, 3, 74), (6, 2, 80), (10, 1, 81)]
+    assert spark.read.parquet(f"{work}/quarantine").count() == 1
