@@ -24,6 +24,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found))
+
+
 def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = False) -> DataFrame:
     """Read one file, a folder, or year/month glob patterns of Parquet files."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(*paths)

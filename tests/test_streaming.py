@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators.sessions import sessionize
 from farebox.sources.topics import (kafka_sink_options, kafka_source_options, read_file_topic,
                                     read_topic_in_batches, topic_columns)
 from farebox.streaming import decode as D
@@ -161,7 +162,6 @@ def test_two_phase_sessions_equal_a_sequential_scan(spark):
             if rng.random() < 0.1:
                 rows.append((key, t))
     df = spark.createDataFrame(rows, "k int, t timestamp")
-    from farebox.operators.sessions import sessionize
     got = sorted((r.k, r.session_start, r.session_end, r.num_events)
                  for r in sessionize(df, ["k"], "t", "5 minutes").collect())
     expected = []
@@ -309,3 +309,28 @@ def test_replayed_rides_are_not_counted_again(spark, tmp_path):
                           schema).write.mode("append").parquet(topic)
     assert run() == [(4, 3, 74), (6, 2, 80), (10, 1, 81)]
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+def test_closed_and_open_sessions_equal_the_batch_result(spark, small_dir, tmp_path):
+    columns = ["PULocationID", "DOLocationID", "session_start", "session_end", "num_trips"]
+    messages = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
+    # In the order of their times, so that no ride comes too late for its session.
+    rides = D.decode_rides(messages).where("counts").orderBy("event_time").select(
+        "msg_offset", "published_at", "value", "event_time").toPandas()
+    half, topic, work = len(rides) // 2, str(tmp_path / "ride_messages.parquet"), str(tmp_path / "w")
+    assert J.route_sessions(spark, small_dir).count() > 0
+    for part in (rides[:half], rides[half:]):
+        (spark.createDataFrame(part).drop("event_time").coalesce(1)
+         .write.mode("append").parquet(topic))
+        got = J.route_sessions(spark, str(tmp_path), work=work)
+        so_far = D.decode_rides(spark.read.parquet(topic))
+        assert _rows(got.select(columns)) == _rows(sessionize(
+            so_far, J.ROUTE, "event_time", J.SESSION_GAP).withColumnRenamed(
+            "num_events", "num_trips").select(columns))
+        assert not any("/messages/" in name for name in got.inputFiles())
+
+
+def test_a_topic_without_rides_has_no_sessions(spark, tmp_path):
+    spark.createDataFrame([], "msg_offset bigint, published_at timestamp, value string").write.parquet(
+        str(tmp_path / "ride_messages.parquet"))
+    assert J.route_sessions(spark, str(tmp_path)).count() == 0
