@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,15 +25,18 @@ from farebox.plans.common import run_dir, table
 DEFAULT_DIMENSIONS = 256
 
 
+def hashed_counts(docs: DataFrame, text: str, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+    """``docs`` with ``_tf``: how often each whole text has the words of each hash."""
+    words = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=r"\W+", toLowercase=True)
+    hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dimensions)
+    return hashed.transform(words.transform(docs))
+
+
 def hashed_bag_of_words(docs: DataFrame, text: str, dimensions: int = DEFAULT_DIMENSIONS
                         ) -> DataFrame:
     """Unit-length hashed word counts of each whole text, computed in the JVM."""
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=r"\W+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dimensions),
-        Normalizer(inputCol="_tf", outputCol="_unit", p=2.0),
-    ])
-    vectors = pipeline.fit(docs).transform(docs)
+    unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0)
+    vectors = unit.transform(hashed_counts(docs, text, dimensions))
     return vectors.withColumn("embedding", vector_to_array("_unit", "float32")).drop(
         "_tokens", "_tf", "_unit")
 
