@@ -3,10 +3,9 @@
 Any two equal strings of ``length`` bytes have the same smallest GRAM-byte hash inside them. So
 a stretch of text under one smallest hash can only repeat under the same hash elsewhere. Stretches
 that agree as a whole are settled by their hashes. The others, mostly the edges of what repeats, are
-moved to the task that owns their smallest hash. There their suffixes are grouped as in
-suffix-array construction by bucket-pointer refinement: the first bytes give the initial buckets,
-and sorting on the bucket numbers found at later offsets refines them, each time with buckets that
-are twice as deep, until suffixes in one bucket agree in ``length`` bytes.
+moved to the task that owns their smallest hash. There their suffixes are sorted by bucket-pointer
+refinement, as in the construction of suffix arrays: the first bytes give the initial buckets, and
+sorting on the buckets found at later offsets refines them.
 
 A passage that many documents have in different surroundings gives each of them such an edge under
 one smallest hash. These common hashes are split: their windows are compared one by one, each in the
@@ -35,6 +34,8 @@ STRETCH = "key long, doc_id long, text_hash long, first long, windows long, byte
 MARKS = ("repeats", "unsure", "common")
 SPAN = "doc_id long, text_hash long, first long, end long"
 STRETCHES_AT_ONCE = 20_000
+#: In how many steps a pass refines the buckets; each uses the results of those before it.
+PARTS = 4
 #: Keys with more differing stretches than this are compared window by window.
 COMMON = 100
 
@@ -52,17 +53,13 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 class Stretches:
     """Runs of windows (strings of the wanted length) in a text that have one smallest hash.
 
-    ``content`` is a 32-bit hash of all the windows of a run, and ``mark`` joins it with the key.
+    ``key`` is made from that hash, and ``content`` is a 64-bit hash of all the windows of a run.
     """
     key: np.ndarray
     content: np.ndarray
     first: np.ndarray
     windows: np.ndarray
 
-    @property
-    def mark(self) -> np.ndarray:
-        return self.key ^ (self.content << 32)
-
 
 def stretches(text: bytes, length: int) -> Stretches:
     """The stretches of a text, in order; none if it is shorter than ``length``."""
@@ -84,8 +81,9 @@ def stretches(text: bytes, length: int) -> Stretches:
         whole = hashed[:len(least)] * MIX + hashed[(length - GRAM) // 2:][:len(least)]
         whole = (whole ^ whole >> np.uint64(29)) * MIX + hashed[length - GRAM:]
         whole = (whole ^ whole >> np.uint64(32)) * MIX
-        content = np.add.reduceat(whole, starts) >> np.uint64(32)
-        found.append((least[starts].view(np.int64), content.astype(np.int64), starts + at,
+        content = np.add.reduceat(whole ^ whole >> np.uint64(29), starts)
+        # Smallest hashes are small numbers, which the product spreads over all numbers.
+        found.append(((least[starts] * MIX).view(np.int64), content.view(np.int64), starts + at,
                       np.diff(starts, append=len(least))))
     return Stretches(*map(np.concatenate, zip(*found)))
 
@@ -120,18 +118,19 @@ def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         first = np.concatenate(([True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
         settled = ids[first][np.cumsum(first) - 1] < ids
         out = [(doc % buckets, doc, marks.tobytes(), None, None) for doc, marks in
-               by_document(ids[settled], key[settled] ^ (content[settled] << 32))]
+               by_document(ids[settled], content[settled])]
         key, content, ids = key[first], content[first], ids[first]
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         sizes = np.diff(starts, append=len(key))
         common = np.repeat(sizes > COMMON, sizes)
         out += [(doc % buckets, doc, None, marks.tobytes(), None) for doc, marks in
-                by_document(ids[common], key[common] ^ (content[common] << 32))]
+                by_document(ids[common], content[common])]
         asks = np.arange(len(key)) - np.repeat(starts, sizes) <= COMMON
         key, content, ids = key[asks], content[asks], ids[asks]
         bucket = (key.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
-        out += [(int(bucket[a]), None, key[a:b].tobytes(), content[a:b].astype("<u4").tobytes(),
+        # The bucket stands for the upper half of a key.
+        out += [(int(bucket[a]), None, key[a:b].astype("<u4").tobytes(), content[a:b].tobytes(),
                  pack_ids(ids[a:b])) for a, b in zip(edges, edges[1:])]
         return dict(zip(("bucket", "doc_id", "keys", "contents", "ids"), zip(*out)))
 
@@ -158,20 +157,19 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
 
     def compared(rows: list[tuple]) -> list[tuple]:
         key, content, ids = (np.concatenate(part) for part in zip(*(
-            (np.frombuffer(k, np.int64), np.frombuffer(c, "<u4").astype(np.int64),
-             unpack_ids(i, len(k) // 8)) for _, _, k, c, i in rows)))
+            (np.frombuffer(k, "<u4"), np.frombuffer(c, np.int64), unpack_ids(i, len(k) // 4))
+            for _, _, k, c, i in rows)))
         order = np.lexsort((ids, content, key))
         key, content, ids = key[order], content[order], ids[order]
         new_key = np.concatenate(([True], key[1:] != key[:-1]))
         leads = new_key | np.concatenate(([True], content[1:] != content[:-1]))
         group = np.cumsum(new_key) - 1
-        mark = key ^ (content << 32)
         repeats = ids[leads][np.cumsum(leads) - 1] < ids
         variants = np.bincount(group, leads)[group]
         unsure, common = leads & (variants > 1) & (variants <= COMMON), leads & (variants > COMMON)
         return [(doc, *(marks.tobytes() if i == column else None for i in range(3)))
                 for column, chosen in enumerate((repeats, unsure, common))
-                for doc, marks in by_document(ids[chosen], mark[chosen])]
+                for doc, marks in by_document(ids[chosen], content[chosen])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -212,8 +210,9 @@ def distinct_windows(text: bytes, first: int, windows: int, length: int
 def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
     """The bytes of the stretches in ``unsure``, and without bytes the spans of ``repeats``.
 
-    Stretches in ``common`` come as single windows, each with a key of its own. For each window only
-    the smallest document of a batch asks the others; larger ones have it as a span without bytes.
+    Stretches in ``common`` come as single windows, each with a digest for its key and bytes. For each
+    window only the smallest document of a batch asks the others; larger ones have it as a span
+    without bytes.
     """
     def rows(batch):
         out, single, least = [], [], {}
@@ -221,24 +220,25 @@ def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
             found, text_hash = stretches(text, length), xxhash.xxh32_intdigest(text)
             repeats, unsure, common = (np.frombuffer(b"".join(m), np.int64)
                                        for m in (repeats, unsure, common))
-            for i in np.flatnonzero(np.isin(found.mark, common)) if len(common) else ():
+            for i in np.flatnonzero(np.isin(found.content, common)) if len(common) else ():
                 for window, first, windows in distinct_windows(
                         text, int(found.first[i]), int(found.windows[i]), length):
                     single.append((doc, text_hash, first, windows, window))
                     least[window] = min(doc, least.get(window, doc))
-            gone = np.flatnonzero(np.isin(found.mark, repeats))
+            gone = np.flatnonzero(np.isin(found.content, repeats))
             for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1) if len(gone) else ():
                 first, last = int(found.first[run[0]]), int(run[-1])
                 windows = int(found.first[last] + found.windows[last]) - first
                 out.append((int(found.key[last]) ^ doc, doc, text_hash, first, windows, None))
-            for i in np.flatnonzero(np.isin(found.mark, unsure)):
+            for i in np.flatnonzero(np.isin(found.content, unsure)):
                 first, windows = int(found.first[i]), int(found.windows[i])
                 out.append((int(found.key[i]), doc, text_hash, first, windows,
                             text[first:first + windows + length - 1]))
         for doc, text_hash, first, windows, window in single:
-            key = int.from_bytes(xxhash.xxh64_digest(window), "little", signed=True)
+            digest = xxhash.xxh3_128_digest(window)
+            key = int.from_bytes(digest[:8], "little", signed=True)
             out.append((key ^ doc, doc, text_hash, first, windows, None) if least[window] < doc
-                       else (key, doc, text_hash, first, windows, window))
+                       else (key, doc, text_hash, first, windows, digest[8:]))
         return dict(zip(("key", "doc_id", "text_hash", "first", "windows", "bytes"),
                         zip(*out) if out else [()] * 6))
 
@@ -246,18 +246,45 @@ def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
 
 
 def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
-    """Numbers for the suffixes of ``data``, equal where their first ``length`` bytes are."""
-    depth, bucket = 8, np.zeros(len(data) - 7, np.uint64)
+    """Numbers for the suffixes of ``data``, equal where their first ``length`` bytes are.
+
+    A bucket is named by the place of its first suffix in the order of all. Suffixes begin in
+    buckets of eight bytes. Each bucket is then sorted by the buckets that its suffixes point to as
+    many bytes later as they agree in. What a pass has refined already serves the rest of the pass.
+    """
+    depth, grams = 8, np.zeros(len(data) - 7, np.uint64)
     for i in range(depth):
-        bucket = bucket << np.uint64(8) | data[i:len(bucket) + i]
-    bucket = np.unique(bucket, return_inverse=True)[1]
+        grams = grams << np.uint64(8) | data[i:len(grams) + i]
+    order = np.argsort(grams, kind="stable")
+    bucket = np.full(len(grams) + length, -1)  # nothing follows the last suffix
+    first = np.concatenate(([True], np.diff(grams[order]) != 0))
+    bucket[order] = np.flatnonzero(first)[np.cumsum(first) - 1]
     while depth < length:
-        # Bucket numbers at a later offset sort the suffixes within each bucket.
-        offset = min(depth, length - depth)
-        pair = bucket[:-offset] * (int(bucket.max()) + 1) + bucket[offset:]
-        bucket = np.unique(pair, return_inverse=True)[1]
-        depth += offset
-    return bucket
+        names = bucket[order]
+        shared = np.concatenate((names[1:] == names[:-1], [False]))
+        places = np.flatnonzero(shared | np.concatenate(([False], shared[:-1])))
+        if not len(places):
+            break
+        names = names[places]
+        borders = np.searchsorted(names, names[[len(names) * i // PARTS for i in range(PARTS)]])
+        for part in np.split(places, borders[1:]):
+            if len(part):
+                suffixes = order[part]
+                own, later = bucket[suffixes], bucket[suffixes + depth]
+                ranks = np.lexsort((later, own))
+                own, later = own[ranks], later[ranks]
+                first = np.concatenate(([True], (np.diff(own) != 0) | (np.diff(later) != 0)))
+                order[part] = suffixes[ranks]
+                bucket[order[part]] = part[first][np.cumsum(first) - 1]
+        depth *= 2
+    # Some buckets are deeper than asked for, so neighbours in the order are compared.
+    order = order[order <= len(data) - length]
+    differ = np.zeros(len(order), bool)
+    for at in (*range(0, length - 8, 8), length - 8):
+        differ[1:] |= np.diff(grams[order + at]) != 0
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(differ)
+    return numbers
 
 
 def earlier_windows(keys: list[int], ids: list[int], parts: list[bytes], length: int
@@ -270,7 +297,8 @@ def earlier_windows(keys: list[int], ids: list[int], parts: list[bytes], length:
     for key, _ in first_with:
         variants[key] = variants.get(key, 0) + 1
     # Stretches that differ from others of their key are compared window by window.
-    compared = [(key, part) for key, part in first_with if variants[key] > 1]
+    compared = [(key, part) for key, part in first_with
+                if variants[key] > 1 and len(part) >= length]
     earlier = {}
     if compared:
         data = np.frombuffer(b"".join(part for _, part in compared), np.uint8)
@@ -284,9 +312,9 @@ def earlier_windows(keys: list[int], ids: list[int], parts: list[bytes], length:
         least = np.empty(len(owner), np.int64)
         least[order] = owner[order][new][np.cumsum(new) - 1]
         earlier = dict(zip(compared, np.split(least, np.cumsum(sizes - length + 1)[:-1])))
-    return [np.full(len(part) - length + 1, True) if first_with[key, part] < doc
-            else earlier[key, part] < doc if (key, part) in earlier
-            else np.zeros(len(part) - length + 1, bool)
+    # A digest stands for one window.
+    return [earlier[key, part] < doc if (key, part) in earlier and first_with[key, part] >= doc
+            else np.full(max(1, len(part) - length + 1), first_with[key, part] < doc)
             for key, doc, part in zip(keys, ids, parts)]
 
 

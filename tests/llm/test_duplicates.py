@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -189,9 +190,9 @@ def test_common_passage_in_different_surroundings(documents):
         texts.join(substring_dedup.shared_marks(texts, 50), "doc_id"), 50)
     largest = parts.where("bytes is not null").groupBy("key").count().agg(F.max("count")).first()[0]
     assert largest <= substring_dedup.COMMON
-    asked = [len(r["keys"]) // 8 for r in substring_dedup.packed_stretches(
+    asked = [len(r["keys"]) // 4 for r in substring_dedup.packed_stretches(
         texts.coalesce(1), 50, 1).where("doc_id is null").collect()]
-    found = [substring_dedup.stretches(t.encode(), 50).mark for _, t in corpus]
+    found = [substring_dedup.stretches(t.encode(), 50).content for _, t in corpus]
     assert sum(asked) < len({m for marks in found for m in marks.tolist()})
 
 
@@ -220,3 +221,23 @@ def test_empty_tables_and_rows_without_values(spark, name):
                                  (4, None, None, None, None)], DOCS)
     out = OPERATORS[name](odd).collect()
     assert sorted(str(r.doc_id) for r in out) == ["4", "5", "5", "None", "None"]
+
+
+def test_texts_around_a_common_string_keep_their_bytes(documents):
+    # Made-up texts that share 20 bytes, and whose windows have hashes with equal upper halves.
+    texts = ["3vy9hnw9dr6niiz3km6kg7znk98mh3l5f2ghttu8u7pmavoi9f4xg0v2y0f4uqycfsrz2mskcvcmlmxh",
+             "qdi04514m65kco0lrfrjj7yi39mu77l5f2ghttu8u7pmavoi9fswswht0ji3jp842xkioxp3l0pc38uq"]
+    kept = substring_dedup.without_repeats(documents(list(enumerate(texts)))).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in kept) == list(enumerate(texts))
+
+
+def test_refined_buckets_hold_equal_strings():
+    rng = np.random.default_rng(1)
+    for size, letters in ((60, 2), (200, 2), (3000, 2), (5000, 1), (5000, 3)):
+        data = rng.integers(97, 97 + letters, size).astype(np.uint8)
+        data[size // 2:size // 2 + 400] = data[:len(data[size // 2:size // 2 + 400])]
+        for length in (36, 50, 60):
+            text, numbers = data.tobytes(), substring_dedup.refine_buckets(data, length).tolist()
+            strings = [text[at:at + length] for at in range(size - length + 1)]
+            assert len(strings) == len(numbers)
+            assert len(set(strings)) == len(set(numbers)) == len(set(zip(strings, numbers)))
