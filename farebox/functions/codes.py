@@ -31,25 +31,54 @@ def vendor_name(vendor_id: Column | str) -> Column:
     return decode_codes(vendor_id, VENDOR_NAMES)
 
 
+def hex_digits(digits: Column) -> Column:
+    """Decimal text of any length in lower-case hexadecimal, without leading zeros.
+
+    Eight decimal digits at a time are added to a list of numbers of seven hexadecimal digits each,
+    the lowest first.
+    """
+    step = F.lit(10 ** 8)
+
+    def add(limbs: Column, part: Column) -> Column:
+        grown = F.aggregate(
+            limbs, F.struct(part.alias("over"), F.array().cast("array<bigint>").alias("limbs")),
+            lambda so_far, n: F.struct(
+                F.shiftright(n * step + so_far["over"], 28).alias("over"),
+                F.concat(so_far["limbs"], F.array((n * step + so_far["over"]) % (1 << 28)))
+                .alias("limbs")))
+        return F.when(grown["over"] > 0, F.concat(grown["limbs"], F.array(grown["over"]))
+                      ).otherwise(grown["limbs"])
+
+    limbs = F.aggregate(eights(digits), F.array().cast("array<bigint>"), add)
+    return F.ltrim(F.array_join(F.transform(F.reverse(limbs), lambda n: F.format_string("%07x", n)),
+                                ""), F.lit("0"))
+
+
+def eights(digits: Column) -> Column:
+    """Decimal text as numbers of eight digits each, the highest first."""
+    count = F.ceil(F.length(digits) / 8).cast("int")
+    padded = F.lpad(digits, count * 8, F.lit("0"))
+    return F.transform(F.sequence(F.lit(0), count - 1),
+                       lambda n: F.substring(padded, n * 8 + 1, F.lit(8)).cast("bigint"))
+
+
 def base_code(base_num: Column | str) -> Column:
     """Short code of a dispatching base number.
 
-    Drop the first character, trim, read a decimal integer n; prefix 's/' when 7
-    divides n, else 'a/' when 3 does, else 'e/'; then n in lower-case hex with at
-    least three digits, never cut. NULL when the rest is not an integer. Up to 36
-    digits count after leading zeros.
+    Drop the first character, trim, read a decimal integer n of any length; prefix 's/' when 7
+    divides n, else 'a/' when 3 does, else 'e/'; then n in lower-case hex with at least three
+    digits, never cut. NULL when the rest is not an integer.
     """
     rest = F.btrim(F.substring(_col(base_num), 2, 1 << 30), F.lit(" \t\n\x0b\f\r"))
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("decimal(36,0)"))
-    prefix = (F.when(n % 7 == 0, F.lit("s/"))
-              .when(n % 3 == 0, F.lit("a/"))
+    n = F.when(rest.rlike(r"^[0-9]+$"), rest)
+    rest_of = F.aggregate(eights(n), F.lit(0).cast("bigint"),
+                          lambda so_far, part: (so_far * 10 ** 8 + part) % 21)
+    prefix = (F.when(rest_of % 7 == 0, F.lit("s/"))
+              .when(rest_of % 3 == 0, F.lit("a/"))
               .otherwise(F.lit("e/")))
-    # The lowest 15 hexadecimal digits are one number and those above them another.
-    low = n % F.lit(1 << 60)
-    high = ((n - low) / F.lit(1 << 60)).cast("bigint")
-    digits = (F.when(high > 0, F.format_string("%x%015x", high, low.cast("bigint")))
-              .otherwise(F.format_string("%03x", low.cast("bigint"))))
-    return F.when(n.isNotNull(), F.concat(prefix, digits))
+    code = hex_digits(n)
+    return F.when(n.isNotNull(), F.concat(prefix, F.lpad(code, F.greatest(F.length(code), F.lit(3)),
+                                                         F.lit("0"))))
 
 
 def upper_label(text: Column | str) -> Column:

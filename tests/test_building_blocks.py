@@ -163,3 +163,30 @@ def test_partitioned_write_as_catalog_table_prunes(spark, tmp_path):
     picked = spark.table("part_probe").filter(F.col("day").isin(1, 2))
     assert picked.count() == 20
     assert "PartitionFilters" in plan_text(picked)
+
+
+def test_base_codes_of_numbers_of_any_length(spark):
+    from farebox.functions.codes import base_code
+    numbers = ["0", "00021", "2884", "2682", "4096", "007", "12345678", "100000000", "268435456",
+               "9" * 36, "1" + "0" * 59, "7" * 60, "3" * 100]
+    texts = [f"B{n}" for n in numbers] + ["B", "", "Bx1", "B-5", "B1.0", "b 15 ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "base string").select(
+        "base", base_code("base").alias("code")).collect()
+
+    def code(number):
+        return ("s/" if number % 7 == 0 else "a/" if number % 3 == 0 else "e/") + f"{number:03x}"
+
+    assert {r.base: r.code for r in rows} == {f"B{n}": code(int(n)) for n in numbers} | {
+        "B": None, "": None, "Bx1": None, "B-5": None, "B1.0": None, "b 15 ": "a/00f", None: None}
+
+
+def test_lines_find_their_header_without_moving(spark, small_dir):
+    from farebox.sources.csv_lines import data_lines
+    from tests.compare import plan_text
+    lines = spark.read.parquet(f"{small_dir}/trip_csv_lines.parquet")
+    found = data_lines(lines)
+    assert found.count() == lines.where("line_number > 1").count()
+    # Both joins build on the headers; the lines reach them straight from the scan.
+    plan = plan_text(found, "simple")
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("BuildRight") == 2
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
