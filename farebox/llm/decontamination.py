@@ -233,12 +233,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                    (F.col("d.place") - F.col("i.place")).alias("shift"),
                    F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))
                    .alias("slots")))
-    # Windows at one distance belong to one copy of the item; its slots must agree.
+    # Windows at one distance belong to one copy of the item. A name or unit must be replaced in the
+    # same way throughout; equal numbers may stand for different things, so each is on its own.
+    worded = F.filter("slots", lambda s: ~s["item"].rlike("[0-9]"))
     copies = (met.groupBy(*pair, "shift", "reading")
               .agg(F.collect_set("place").alias("places"),
                    F.collect_set(F.when(~F.col("literal"), F.col("place"))).alias("templates"),
                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-              .where(F.size(F.array_distinct("slots.item")) == F.size("slots")))
+              .where(F.size(F.array_distinct(F.transform(worded, lambda s: s["item"]))) == F.size(worded)))
     total = items.groupBy("item_id").agg(
         F.count_distinct("place").alias("windows"),
         F.count_distinct(F.when(~F.col("literal"), F.col("place"))).alias("template_windows"))

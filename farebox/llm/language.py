@@ -7,7 +7,6 @@ regression learns one scorer per language against the rest.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,6 @@ from farebox.llm.common import map_rows
 SLOTS = 1 << 15
 LONGEST = 4
 MULTIPLIER = np.uint32(0x9E3779B1)
-LETTER = re.compile(r"[^\W\d_]")
 TEXTS_AT_ONCE, CHARS_AT_ONCE = 64, 1 << 20
 UNKNOWN = "und"
 #: Held-out texts needed to tell what is unlike them, and how much texts that are all alike may vary.
@@ -165,7 +163,7 @@ def find_languages(texts: list[str | None], model: LanguageModel | None
                    ) -> list[tuple[str, float, bool]]:
     """``(language, score, familiar)`` of each text; ``familiar`` if it is like the training texts."""
     found = [(UNKNOWN, 0.0, False)] * len(texts)
-    places = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
+    places = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
     for at in range(0, len(places), TEXTS_AT_ONCE):
         part = places[at:at + TEXTS_AT_ONCE]
         scores, familiar = model.judged([texts[i] for i in part])

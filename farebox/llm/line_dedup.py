@@ -37,15 +37,16 @@ def _hashed(lines: DataFrame, min_chars: int) -> DataFrame:
 
 def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """``(doc_id, dropped)``: a compressed bitmap of the lines each document loses.
+    """``(doc_id, text_hash, dropped)``: a compressed bitmap of the lines each document loses.
 
     ``dropped`` lists the non-zero 64-bit words of the bitmap as ``(word, bits)``; documents that
     keep every line have no row. A line of at least ``min_chars`` characters found in at least
     ``min_docs`` documents stays in the one with the largest id, with its repeats there.
     Rows without an id count as documents and keep their lines. Rows that repeat an id are
-    counted one by one.
+    counted one by one; ``text_hash`` tells their bitmaps apart.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_lines(F.col(text_col)).alias("lines"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                       text_lines(F.col(text_col)).alias("lines"))
     # A document counts once for each line, so counting rows counts documents, and Spark
     # combines the counts of a very common line before they are shuffled.
     keepers = stored(
@@ -53,12 +54,13 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.transform("lines", line_key))).alias("key")), min_chars)
         .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs).drop("docs"), "line-keepers")
-    places = _hashed(rows.select("doc_id", F.posexplode("lines").alias("place", "line"))
-                     .select("doc_id", "place", line_key(F.col("line")).alias("key")), min_chars)
+    places = _hashed(rows.select("doc_id", "text_hash", F.posexplode("lines").alias("place", "line"))
+                     .select("doc_id", "text_hash", "place", line_key(F.col("line")).alias("key")),
+                     min_chars)
     return (places.join(keepers, ["h1", "h2"]).where(F.col("doc_id") < F.col("keeper"))
-            .groupBy("doc_id", F.expr("place div 64").cast("int").alias("word"))
+            .groupBy("doc_id", "text_hash", F.expr("place div 64").cast("int").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("word", "bits")).alias("dropped")))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("word", "bits")).alias("dropped")))
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id",
@@ -72,9 +74,11 @@ def without_lines(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id",
         array_join(filter(lines, (line, i) ->
             (shiftright(coalesce(words[cast(i div 64 as int)], 0L), i % 64) & 1) = 0), '\n')""")
     own = [c for c in docs.columns if c.lower() != "dropped_lines"]
-    bitmaps = dropped.select(F.col("doc_id").alias("id"), F.map_from_entries("dropped").alias("map"))
-    joined = (docs.select(F.col(id_col).alias("id"), F.struct(*own).alias("row"))
-              .join(bitmaps, "id", "left")
+    bitmaps = dropped.select(F.col("doc_id").alias("id"), "text_hash",
+                             F.map_from_entries("dropped").alias("map"))
+    joined = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                          F.struct(*own).alias("row"))
+              .join(bitmaps, ["id", "text_hash"], "left")
               .withColumn("lines", F.when(F.col("map").isNotNull(),
                                           text_lines(F.col("row").getField(text_col))))
               .withColumn("words", F.expr(

@@ -8,6 +8,7 @@ and the one that leaves. What is on the allow list is passed over, but not what
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -91,7 +92,13 @@ def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[st
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known, added = list(spans), set()
+    known: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if known and start <= known[-1][1]:
+            known[-1] = (known[-1][0], max(end, known[-1][1]))
+        else:
+            known.append((start, end))
+    added = set()
     for candidate in CANDIDATE.finditer(text):
         for characters, threshold in CLASSES:
             for string in characters.finditer(text, *candidate.span()):
@@ -100,7 +107,8 @@ def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[st
                     added |= {(at + a, at + b) for a, b in random_runs(part, threshold)}
     found: list[tuple[int, int]] = []
     for start, end in sorted(added):
-        if any(end > a and start < b for _, a, b in known):
+        before = bisect_left(known, (end,)) - 1
+        if before >= 0 and known[before][1] > start:
             continue
         if found and start < found[-1][1]:  # classes overlap
             found[-1] = (found[-1][0], max(end, found[-1][1]))

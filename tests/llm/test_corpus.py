@@ -38,6 +38,11 @@ def test_items_are_found_with_other_values(spark, documents):
     assert found[1, 1] == 0 and found[2, 1] > 0
 
 
+def test_equal_numbers_of_an_item_may_change_apart(spark, documents):
+    apart = ITEM.replace("12 km", "45 km").replace("12 minutes", "20 minutes")
+    assert leaks(spark, documents([(1, PROSE + apart), (2, PROSE)]), [(1, ITEM)]) == {(1, 1): 2}
+
+
 def test_items_in_capitals_or_small_letters_are_found(spark, documents):
     docs = documents([(1, (PROSE + ITEM).upper()), (2, PROSE + ITEM.lower()), (3, PROSE.upper())])
     assert leaks(spark, docs, [(1, ITEM)]) == {(1, 1): 0, (2, 1): 0}

@@ -151,6 +151,13 @@ def test_lines_far_down_a_long_text(documents):
     assert {r.doc_id: (r.text, r.dropped_lines) for r in got} == slow_lines(corpus)
 
 
+def test_rows_that_repeat_an_id_lose_their_shared_lines_only(documents):
+    shared, own = "a line that many documents share", "a line of this document alone, "
+    docs = documents([(5, f"{shared}\n{own}first"), (5, f"{own}second\n{shared}"), (9, shared)])
+    got = line_dedup.without_lines(docs, line_dedup.dropped_lines(docs)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(5, f"{own}first"), (5, f"{own}second"), (9, shared)]
+
+
 def slow_passages(corpus, length=50):
     texts = {i: (t or "").encode() for i, t in corpus}
     first = {}
