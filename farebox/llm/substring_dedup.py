@@ -238,7 +238,7 @@ def marked_stretches(docs: DataFrame, length: int) -> DataFrame:
             digest = xxhash.xxh3_128_digest(window)
             key = int.from_bytes(digest[:8], "little", signed=True)
             out.append((key ^ doc, doc, text_hash, first, windows, None) if least[window] < doc
-                       else (key, doc, text_hash, first, windows, digest[8:]))
+                       else (key, doc, text_hash, first, windows, digest[8:12]))
         return dict(zip(("key", "doc_id", "text_hash", "first", "windows", "bytes"),
                         zip(*out) if out else [()] * 6))
 
