@@ -165,20 +165,42 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target_path: str, k
      .parquet(target_path))
 
 
+def shared_partitions(batch: DataFrame, target: DataFrame, partition_by: str, source: str
+                      ) -> list:
+    """Partition values of the batch that the target or a second source of the batch also holds.
+
+    Only they can hold a key twice. One row per partition value reaches the driver, and of the
+    target no column but the partition is read.
+    """
+    held = (batch.groupBy(partition_by)
+            .agg(F.min(source).alias("first"), F.max(source).alias("last")).collect())
+    stored = target.filter(in_values(partition_by, [r[0] for r in held]))
+    known = set(partition_values(stored, partition_by))
+    return [r[0] for r in held if r[0] in known or r["first"] != r["last"]]
+
+
 def merge_insert_only_table(spark: SparkSession, batch: DataFrame, table_name: str, key: str,
                             partition_by: str, source: str, contested_path: str) -> None:
     """Insert the batch rows whose key the table lacks; never update.
 
     If several sources of the batch hold a key, the rows of the first go in, repeats
-    included. ``key`` must determine the partition value. ``batch`` should be stored, as it is
-    read three times; the contested keys are stored at ``contested_path``.
+    included. ``key`` must determine the partition value, so rows of partitions that one source
+    alone holds go in without a look at their keys: a new month compares only the days that an
+    earlier file also has. ``batch`` should be stored, as it is read several times; the contested
+    keys are stored at ``contested_path``.
     """
     target = spark.table(table_name)
-    # Rows already in the table count as an earlier source than any in the batch.
-    stored = touched(target, batch, partition_by).select(key, F.lit("").alias(source))
-    held = batch.select(key, source).unionByName(stored)
-    contested_keys(held, key, source).write.parquet(contested_path)
-    fresh = first_source_rows(batch, spark.read.parquet(contested_path), key, source)
+    shared = shared_partitions(batch, target, partition_by, source)
+    is_shared = F.coalesce(in_values(partition_by, shared), F.lit(False))
+    fresh = batch.filter(~is_shared)
+    if shared:
+        compared = batch.filter(is_shared)
+        # Rows already in the table count as an earlier source than any in the batch.
+        stored = target.filter(is_shared).select(key, F.lit("").alias(source))
+        held = compared.select(key, source).unionByName(stored)
+        contested_keys(held, key, source).write.parquet(contested_path)
+        fresh = fresh.unionByName(
+            first_source_rows(compared, spark.read.parquet(contested_path), key, source))
     rebalance(fresh.select(*target.columns), [partition_by]).write.insertInto(table_name)
 
 

@@ -92,6 +92,31 @@ def test_table_merge_splits_a_fingerprint_that_a_third_of_the_rows_share(spark,
     assert spark.table(name).filter("k = 'hot' and f <> 'file0'").isEmpty()
 
 
+def test_insert_only_merge_compares_only_days_that_several_files_hold(spark, tmp_path):
+    from farebox import schemas as S
+    from farebox.sinks.tables import ensure_table
+    layout = [("k", "string"), ("f", "string"), ("d", "string")]
+    name = "shared_days_" + tmp_path.name.replace("-", "_")
+    ensure_table(spark, name, layout, str(tmp_path / "t"), ["d"])
+
+    def load(rows, run):
+        batch = spark.createDataFrame(rows, S.ddl(layout))
+        shared = M.shared_partitions(batch, spark.table(name), "d", "f")
+        M.merge_insert_only_table(spark, batch, name, "k", "d", "f", str(tmp_path / run))
+        return set(shared)
+
+    first = [("a", "m1", "d1"), ("a", "m1", "d1"), ("b", "m1", "d2"), ("n", "m1", None)]
+    assert load(first, "c1") == set()
+    # d2 and the rows without a day are stored already, d4 comes from two files, d3 is new
+    second = [("b", "m2", "d2"), ("c", "m2", "d2"), ("d", "m2", "d3"), ("n", "m2", None),
+              ("o", "m2", None), ("e", "m3", "d4"), ("e", "m2", "d4")]
+    assert load(second, "c2") == {"d2", "d4", None}
+    assert load(second, "c3") == {"d2", "d3", "d4", None}
+    assert sorted((r.k, r.f) for r in spark.table(name).collect()) == [
+        ("a", "m1"), ("a", "m1"), ("b", "m1"), ("c", "m2"), ("d", "m2"), ("e", "m2"),
+        ("n", "m1"), ("o", "m2")]
+
+
 def test_upsert_stopped_after_removing_a_partition_loses_nothing(spark, tmp_path):
     target = str(tmp_path / "t")
     first = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p1")], "k string, v int, p string")
