@@ -36,7 +36,7 @@ SPAN = "doc_id long, text_hash long, first long, end long"
 STRETCHES_AT_ONCE = 20_000
 #: In how many steps a pass refines the buckets; each uses the results of those before it.
 PARTS = 4
-#: Keys with more differing stretches than this are compared window by window.
+#: Keys with more differing stretches than this can be compared window by window; see ``most_at_key``.
 COMMON = 100
 
 
@@ -100,15 +100,27 @@ def unpack_ids(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{(len(data) - 8) // count}", offset=8).astype(np.int64) + least
 
 
+def most_at_key(buckets: int) -> int:
+    """How many differing stretches of one key are compared together.
+
+    Single windows take many times the space of their stretch. So the number grows with the text: what
+    a given share of the documents has in common is compared in the same way in a larger corpus. It
+    stays within what a task compares at once.
+    """
+    return max(COMMON, min(4 * buckets, STRETCHES_AT_ONCE))
+
+
 def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Keys, contents and document ids of all stretches, as packed arrays by range of keys.
 
     A stretch that repeats one of an earlier document in the same batch is settled at once: its
     mark is in a row that has a ``doc_id``. For each stretch one document asks the other batches,
-    so a common one has few entries wherever it is compared. Of a key with more than ``COMMON``
+    so a common one has few entries wherever it is compared. Of a key with more than ``most_at_key``
     stretches in the batch just enough ask to show that it is common; the marks of all of them are
     the ``contents`` of rows that have a ``doc_id``.
     """
+    most = most_at_key(buckets)
+
     def rows(batch):
         found = [stretches(t, length) for t in batch["text"]]
         ids = np.repeat(np.array(batch["doc_id"], np.int64), [len(f.key) for f in found])
@@ -122,10 +134,10 @@ def packed_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         key, content, ids = key[first], content[first], ids[first]
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         sizes = np.diff(starts, append=len(key))
-        common = np.repeat(sizes > COMMON, sizes)
+        common = np.repeat(sizes > most, sizes)
         out += [(doc % buckets, doc, None, marks.tobytes(), None) for doc, marks in
                 by_document(ids[common], content[common])]
-        asks = np.arange(len(key)) - np.repeat(starts, sizes) <= COMMON
+        asks = np.arange(len(key)) - np.repeat(starts, sizes) <= most
         key, content, ids = key[asks], content[asks], ids[asks]
         bucket = (key.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
@@ -149,11 +161,13 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
     """``(doc_id, repeats, unsure, common)``: marks of each document's stretches that occur elsewhere.
 
     Those in ``repeats`` are in a document with a smaller id as a whole. Those in ``unsure`` share
-    their key with other stretches only, and those in ``common`` with more than ``COMMON`` others.
+    their key with other stretches only, and those in ``common`` with more than ``most_at_key`` others.
     ``bucket_bytes`` is how much text has its stretches compared together; the columns are lists
     of packed arrays.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(1, size // bucket_bytes)
+    most = most_at_key(buckets)
 
     def compared(rows: list[tuple]) -> list[tuple]:
         key, content, ids = (np.concatenate(part) for part in zip(*(
@@ -166,7 +180,7 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
         group = np.cumsum(new_key) - 1
         repeats = ids[leads][np.cumsum(leads) - 1] < ids
         variants = np.bincount(group, leads)[group]
-        unsure, common = leads & (variants > 1) & (variants <= COMMON), leads & (variants > COMMON)
+        unsure, common = leads & (variants > 1) & (variants <= most), leads & (variants > most)
         return [(doc, *(marks.tobytes() if i == column else None for i in range(3)))
                 for column, chosen in enumerate((repeats, unsure, common))
                 for doc, marks in by_document(ids[chosen], content[chosen])]
@@ -183,10 +197,13 @@ def shared_marks(docs: DataFrame, length: int, bucket_bytes: int = 1 << 21) -> D
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), *[pa.binary()] * 3))],
                     names=["doc_id", *MARKS])
 
-    return (packed_stretches(docs, length, max(1, size // bucket_bytes))
+    # A document's marks come from many buckets, mostly one from each. Lists of one mark would take
+    # several times its space, so the marks are moved before they are put in lists.
+    return (packed_stretches(docs, length, buckets)
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(run, "doc_id long, repeats binary, unsure binary, common binary")
-            .groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in MARKS)))
+            .repartition("doc_id").groupBy("doc_id")
+            .agg(*(F.collect_list(c).alias(c) for c in MARKS)))
 
 
 def distinct_windows(text: bytes, first: int, windows: int, length: int
@@ -374,7 +391,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(doc_id, utf8(F.col(text_col)).alias("text"))
     named = texts.where("doc_id is not null")
     marked = named.join(shared_marks(named.where(F.length("text") >= length), length), "doc_id")
-    spans = (repeated_spans(marked_stretches(marked, length), length).groupBy("doc_id")
+    spans = (repeated_spans(marked_stretches(marked, length), length)
+             .repartition("doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("text_hash", "first", "end")).alias("spans")))
 
     def rows(batch):

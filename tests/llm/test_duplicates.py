@@ -203,6 +203,17 @@ def test_common_passage_in_different_surroundings(documents):
     assert sum(asked) < len({m for marks in found for m in marks.tolist()})
 
 
+def test_larger_corpora_compare_common_passages_by_stretches(documents):
+    rng = random.Random(4)
+    passage = prose(rng, 25)
+    texts = documents([(i, f"{rng.getrandbits(300):x} {passage} {rng.getrandbits(300):x}")
+                       for i in range(300)]).select("doc_id", F.encode("text", "utf-8").alias("text"))
+    marks = substring_dedup.shared_marks(texts, 50, bucket_bytes=1000)
+    parts = substring_dedup.marked_stretches(texts.join(marks, "doc_id"), 50)
+    sizes = [r[0] for r in parts.where("bytes is not null").select(F.length("bytes")).collect()]
+    assert len(sizes) > 300 and min(sizes) >= 50
+
+
 def test_rows_that_repeat_an_id_keep_a_shared_passage(spark):
     passage = prose(random.Random(8), 20)
     texts = [f"{word} {passage} {word}" for word in WORDS[:8]]
