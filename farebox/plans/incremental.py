@@ -36,17 +36,19 @@ def grow_fact(spark: SparkSession, offer, target: str, work: str, run: int,
     ``offer(newest, lookback)`` builds the fact from the trips picked up after
     ``newest`` (less ``lookback``; all trips when ``newest`` is None). The
     de-duplication key contains the pickup time, so cutting the raw trips first equals
-    cutting the finished fact, and the cut reaches the scan.
+    cutting the finished fact, and the cut reaches the scan. The first rows go straight into the
+    table; later ones are stored first, as the upsert reads them several times.
     """
     newest = newest_value(spark.table(target), "pickup_datetime")
     batch = incremental_slice(offer(newest, lookback), newest, "pickup_datetime", lookback)
     batch = batch.withColumn(PARTITION, month_start_date("pickup_datetime"))
-    staging = f"{work}/staging/run{run}"
-    batch.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    if staged.isEmpty():
-        return
-    upsert_table(spark, staged, target, "trip_id", PARTITION, f"{work}/merge/run{run}")
+    if newest is not None:
+        staging = f"{work}/staging/run{run}"
+        batch.write.parquet(staging)
+        batch = spark.read.parquet(staging)
+        if batch.isEmpty():
+            return
+    upsert_table(spark, batch, target, "trip_id", PARTITION, f"{work}/merge/run{run}")
 
 
 def incremental_trip_fact(spark: SparkSession, data_dir: str,

@@ -142,3 +142,19 @@ def test_table_upsert_replaces_inserts_and_adds_columns(spark, tmp_path):
     M.upsert_table(spark, batch, name, "k", "p", str(tmp_path / "s2"))
     got = {(r.k, r.v, r.p, r.extra) for r in spark.table(name).collect()}
     assert got == {("a", 2, "p1", "new"), ("c", 3, "p1", "new"), ("b", 1, "p2", None)}
+
+
+def test_table_upsert_copies_only_partitions_that_have_rows(spark, tmp_path):
+    from farebox.sinks.tables import ensure_table
+    name = "upsert_copies_" + tmp_path.name.replace("-", "_")
+    ensure_table(spark, name, [("k", "string"), ("v", "int"), ("p", "string")],
+                 str(tmp_path / "t"), ["p"])
+    rows = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p1")], "k string, v int, p string")
+    M.upsert_table(spark, rows, name, "k", "p", str(tmp_path / "s1"))
+    assert not (tmp_path / "s1").exists()
+    batch = spark.createDataFrame([("a", 2, "p1")], "k string, v int, p string")
+    M.merged_rows(spark, batch, spark.table(name), ["k"], "p", str(tmp_path / "s2"))
+    # as if the job had stopped here with the old files of the partition removed
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION (p = 'p1') SELECT 'a', 1 WHERE false")
+    M.upsert_table(spark, batch, name, "k", "p", str(tmp_path / "s2"))
+    assert {(r.k, r.v) for r in spark.table(name).collect()} == {("a", 2), ("b", 1)}
