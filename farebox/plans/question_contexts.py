@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from farebox.plans.common import run_dir, table
 from farebox.plans.retrieval import hashed_counts
 
-QUESTIONS_AT_ONCE = 8192
-#: Documents are scored in steps of so many, which bounds the memory of a task.
+QUESTIONS_AT_ONCE = 32768
+#: So many documents are scored for so many questions in one step, which bounds the memory of a task.
 DOCUMENTS_AT_ONCE = 512
+COLUMNS_AT_ONCE = 1024
 DECIMALS = 9
+#: More than single precision and rounding can change a score.
+MARGIN = 1e-6
 INSTRUCTION = ("Answer the question from the documents below. If they do not hold the answer, say "
                "so.")
 
@@ -33,23 +36,65 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
             .where(F.exists("counts", lambda n: n > 0)))
 
 
-def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores of each column and their ids, ties in favour of smaller ids.
+def ranks(groups: np.ndarray) -> np.ndarray:
+    """The place of each row within its group, from 0; ``groups`` is sorted."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
-    ``ids`` has the shape of ``scores``. Columns with fewer rows are filled up with a score of -1.
-    """
-    order = np.lexsort((ids, -scores), axis=0)[:k]
-    return np.take_along_axis(scores, order, 0), np.take_along_axis(ids, order, 0)
 
+def without_copies(rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal rows, only the ``k`` with the smallest ids: the others are never among the best."""
+    whole = np.ascontiguousarray(rows).view(np.dtype((np.void, rows.strides[0]))).ravel()
+    group = np.unique(whole, return_inverse=True)[1]
+    order = np.lexsort((ids, group))
+    kept = np.sort(order[ranks(group[order]) < k])
+    return rows[kept], ids[kept]
+
+
+class Best:
+    """The ``k`` highest scores of each question and their documents, ties in favour of smaller ids."""
+
+    def __init__(self, questions: int, k: int):
+        self.scores = np.full((k, questions), -1.0)
+        self.ids = np.zeros((k, questions), np.int64)
+
+    def add(self, question: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the documents ``ids`` with ``scores`` for the questions at ``question``."""
+        k, changed = len(self.scores), np.unique(question)
+        question = np.concatenate((np.tile(changed, k), question))
+        ids = np.concatenate((self.ids[:, changed].ravel(), ids))
+        scores = np.concatenate((self.scores[:, changed].ravel(), scores))
+        order = np.lexsort((ids, -scores, question))
+        question = question[order]
+        rank = ranks(question)
+        kept = rank < k
+        place, order = (rank[kept], question[kept]), order[kept]
+        self.scores[place], self.ids[place] = scores[order], ids[order]
 
-def highest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``best_rows``, for many rows with one id each in ascending order; changes ``scores``."""
-    found = []
-    for _ in range(min(k, len(ids))):
-        first = scores.argmax(axis=0)[None]
-        found.append((np.take_along_axis(scores, first, 0), ids[first]))
-        np.put_along_axis(scores, first, -1.0, 0)
-    return tuple(map(np.concatenate, zip(*found)))
+
+def weigh(best: Best, at: int, sides: np.ndarray, lengths: np.ndarray, rows: np.ndarray,
+          row_lengths: np.ndarray, ids: np.ndarray) -> None:
+    """Score documents for the questions from ``at`` on, and add those that may be among the best.
+
+    ``sides`` has the word counts of a question in each column, ``rows`` those of a document in each row.
+    Products of word counts are whole numbers. Single precision is much faster and holds them exactly
+    up to 2**24; longer texts take double. All documents are compared roughly with the last of the
+    best so far, and those that come within ``MARGIN`` of it get their exact score.
+    """
+    k = len(best.scores)
+    exact = np.float32 if row_lengths.max() * lengths.max() < 2 ** 24 else np.float64
+    found = rows.astype(exact, copy=False) @ sides.astype(exact, copy=False)
+    rough = found * (1 / row_lengths).astype(found.dtype)[:, None]
+    least = (best.scores[-1, at:at + len(lengths)] - MARGIN) * lengths
+    open_ = np.flatnonzero(rough.max(axis=0) >= least)
+    if not len(open_):
+        return
+    rough, least = rough[:, open_], least[open_]
+    if len(rows) > k:
+        least = np.maximum(least, np.partition(rough, -k, axis=0)[-k] - MARGIN * lengths[open_])
+    row, column = np.nonzero(rough >= least)
+    column = open_[column]
+    scores = found[row, column].astype(np.float64) / (row_lengths[row] * lengths[column])
+    best.add(at + column, ids[row], scores.round(DECIMALS))
 
 
 def best_documents(documents: DataFrame, questions: pa.Table, k: int) -> DataFrame:
@@ -58,27 +103,30 @@ def best_documents(documents: DataFrame, questions: pa.Table, k: int) -> DataFra
     counts = _matrix(questions["counts"].combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = counts.astype(np.float64)
-        lengths = np.sqrt((sides ** 2).sum(axis=1))
-        best, ids = np.full((1, len(asked)), -1.0), np.zeros((1, len(asked)), np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                part = batch.slice(at, DOCUMENTS_AT_ONCE)
-                doc_ids = part["doc_id"].to_numpy()
-                order = np.argsort(doc_ids, kind="stable")
-                rows = _matrix(part["counts"]).astype(np.float64)[order]
-                scores = rows @ sides.T / (np.sqrt((rows ** 2).sum(axis=1))[:, None] * lengths)
-                new, new_ids = highest(scores.round(DECIMALS), doc_ids[order], k)
-                best, ids = best_rows(np.concatenate((best, new)), np.concatenate((ids, new_ids)), k)
-        found = best >= 0
+        lengths, best = _lengths(counts), Best(len(asked), k)
+        sides = np.ascontiguousarray(counts.T)
+        for batch in (b for b in batches if b.num_rows):
+            rows, ids = without_copies(_matrix(batch["counts"]), batch["doc_id"].to_numpy(), k)
+            for start in range(0, len(ids), DOCUMENTS_AT_ONCE):
+                part = slice(start, start + DOCUMENTS_AT_ONCE)
+                row_lengths = _lengths(rows[part])
+                for at in range(0, len(asked), COLUMNS_AT_ONCE):
+                    some = slice(at, at + COLUMNS_AT_ONCE)
+                    weigh(best, at, sides[:, some], lengths[some], rows[part], row_lengths,
+                          ids[part])
+        found = best.scores >= 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.broadcast_to(asked, best.shape)[found]), pa.array(ids[found]),
-             pa.array(best[found])], names=["question_id", "doc_id", "score"])
+            [pa.array(np.broadcast_to(asked, found.shape)[found]), pa.array(best.ids[found]),
+             pa.array(best.scores[found])], names=["question_id", "doc_id", "score"])
 
     return documents.select("doc_id", "counts").mapInArrow(
         run, "question_id bigint, doc_id bigint, score double")
 
 
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt((rows.astype(np.float64) ** 2).sum(axis=1))
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -62,3 +62,33 @@ def test_ties_and_texts_without_words(spark, tmp_path):
                                       ("boat red", 1, 4), ("boat red", 2, 9), ("boat red", 3, 3)]
     assert Q.contexts(asked.limit(0), docs, str(tmp_path / "b")).count() == 0
     assert Q.contexts(asked, docs.limit(0), str(tmp_path / "c")).count() == 0
+
+
+@pytest.mark.parametrize("longest", [1, 100_000])
+def test_few_documents_are_ranked_and_none_of_the_best_is_missed(longest):
+    random = np.random.default_rng(5)
+    docs = random.poisson(0.5, (6000, 256)).astype(np.float32)
+    docs[::50] *= longest
+    docs[100:4000:3] = docs[100]
+    docs[7] = docs[8] = docs[9]
+    asked = random.poisson(0.1, (40, 256)).astype(np.float32)
+    asked[:2] = docs[[100, 9]]
+    asked[2] *= longest
+    ids = random.permutation(len(docs))
+    lengths = np.sqrt((asked.astype(float) ** 2).sum(axis=1))
+    best, ranked = Q.Best(len(asked), 3), []
+    add = best.add
+    best.add = lambda question, *rest: (ranked.append(len(question)), add(question, *rest))
+    rows, row_ids = Q.without_copies(docs, ids, 3)
+    assert len(rows) == len(np.unique(docs, axis=0)) + 4
+    for at in range(0, len(rows), 500):
+        part = rows[at:at + 500]
+        Q.weigh(best, 0, asked.T, lengths, part, np.sqrt((part.astype(float) ** 2).sum(axis=1)),
+                row_ids[at:at + 500])
+    exact = docs.astype(float) @ asked.T.astype(float)
+    exact = (exact / np.sqrt((docs.astype(float) ** 2).sum(axis=1))[:, None] / lengths).round(9)
+    for n in range(len(asked)):
+        first = np.lexsort((ids, -exact[:, n]))[:3]
+        assert best.ids[:, n].tolist() == ids[first].tolist()
+        assert best.scores[:, n] == pytest.approx(exact[first, n], abs=1.1e-9)
+    assert sum(ranked) < len(rows) * len(asked) / 50
